@@ -161,12 +161,24 @@ def pack_bot_stats(events: DataFrame) -> DataFrame:
     ).select("time_start", shift_hours(F.col("time_start"), 1).alias("time_end"), "statistics")
 
 
-def sliding_bot_snapshots(events: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
-    """Six-hour bot snapshots for every window start holding at least one row."""
-    per_window = (
+def _only(per_window: DataFrame, starts: DataFrame | None) -> DataFrame:
+    if starts is None:
+        return per_window
+    return per_window.join(starts.select(F.col("time_start").alias("s")).distinct(), "s", "left_semi")
+
+
+def sliding_bot_snapshots(
+    events: DataFrame, hours: int = WINDOW_HOURS, starts: DataFrame | None = None
+) -> DataFrame:
+    """Six-hour bot snapshots for every window start holding at least one row.
+
+    ``starts`` (a ``time_start`` column) limits the windows built.
+    """
+    per_window = _only(
         _expand_to_windows(hourly_domain_counts(events), hours)
         .groupBy("s", "domain")
-        .agg(F.sum("n").alias("n"), F.sum("bots").alias("bots"))
+        .agg(F.sum("n").alias("n"), F.sum("bots").alias("bots")),
+        starts,
     )
     return per_window.groupBy(F.col("s").alias("time_start")).agg(
         _bot_list(F.col("bots"), F.col("domain")).alias("statistics")
@@ -222,11 +234,12 @@ def _pack_ranked(ranked: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def sliding_top_user_snapshots(
-    events: DataFrame, hours: int = WINDOW_HOURS, k: int = TOP_K
+    events: DataFrame, hours: int = WINDOW_HOURS, k: int = TOP_K, starts: DataFrame | None = None
 ) -> DataFrame:
     """Top-``k`` name snapshots for every window start holding at least one row.
 
     Ranking uses counts only; titles are fetched for the winners alone.
+    ``starts`` (a ``time_start`` column) limits the windows built.
     """
     partials = hourly_user_partials(events)
     if hours == 1:
@@ -237,7 +250,7 @@ def sliding_top_user_snapshots(
             .groupBy("s", "user_text")
             .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
         )
-    ranked = _rank_users(per_window, k)
+    ranked = _rank_users(_only(per_window, starts), k)
     titles = _winner_titles(events, ranked.select("s", "user_text"), hours)
     packed = _pack_ranked(ranked, titles)
     return packed.select(

@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.operators import aggregates, ingest, lookups, reports
-from pagepulse.sources import feed
+from pagepulse.operators import aggregates, analytics, graph, ingest, lookups, models, reports
+from pagepulse.plans import export, ingest_job, maintenance, refresh
+from pagepulse.plans import requests as requests_plan
+from pagepulse.schema import FLAT_FIELDS
+from pagepulse.session import new_work_dir
+from pagepulse.sources import feed, sinks
 from pagepulse.sources.tables import read_events, read_user_pages, scan_table
 
+ANSWER_SCHEMA = "request_id bigint, type string, result string, error string"
+
 # Default parameters of the parameterised jobs.
 DEFAULT_AS_OF = "2026-03-09 03:30:00"
 DEFAULT_HOUR = "2026-03-09 02:00:00"
@@ -196,3 +202,132 @@ def run_append_events(spark, folder):
 
 def run_compact_user_pages_view(spark, folder):
     return lookups.compact_user_pages(read_user_pages(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def run_domain_daily_trend(spark, folder):
+    return analytics.domain_daily_trend(read_events(spark, folder))
+
+
+def run_bot_share_by_domain(spark, folder):
+    return analytics.bot_share_by_domain(read_events(spark, folder))
+
+
+def run_user_rename_history(spark, folder):
+    return analytics.user_rename_history(read_events(spark, folder), read_user_pages(spark, folder))
+
+
+def run_event_lateness_profile(spark, folder):
+    return analytics.event_lateness_profile(ingest.accepted_events(_topic(spark, folder)))
+
+
+def run_redelivery_audit(spark, folder):
+    return analytics.redelivery_audit(read_events(spark, folder))
+
+
+def run_recreated_urls(spark, folder):
+    return analytics.recreated_urls(read_events(spark, folder))
+
+
+def run_shared_page_ids(spark, folder):
+    return analytics.shared_page_ids(read_events(spark, folder))
+
+
+def run_user_creation_sessions(spark, folder):
+    return analytics.user_creation_sessions(read_events(spark, folder))
+
+
+def run_approx_distinct_urls_by_domain(spark, folder):
+    return analytics.approx_distinct_urls_by_domain(read_events(spark, folder))
+
+
+def run_approx_distinct_creators_by_hour(spark, folder):
+    return analytics.approx_distinct_creators_by_hour(read_events(spark, folder))
+
+
+def run_approx_top_users(spark, folder):
+    return analytics.approx_top_users(read_events(spark, folder))
+
+
+def run_cross_domain_title_components(spark, folder):
+    return graph.cross_domain_title_components(read_events(spark, folder))
+
+
+def run_bot_account_classifier(spark, folder):
+    return models.bot_account_classifier(read_events(spark, folder))
+
+
+def run_hourly_volume_forecast(spark, folder):
+    return models.hourly_volume_forecast(read_events(spark, folder))
+
+
+# ---------------------------------------------------------------- stored jobs
+
+
+def run_ingest_topic_batch(spark, folder):
+    root = new_work_dir(spark, "ingest")
+    ingest_job.ingest_topic_batch(_topic(spark, folder), root)
+    facts = ingest_job.read_facts(spark, root)
+    return facts.select("partition", "offset", *FLAT_FIELDS)
+
+
+def run_compact_user_pages(spark, folder):
+    root = new_work_dir(spark, "user-pages")
+    return maintenance.compact_user_pages(read_user_pages(spark, folder), root)
+
+
+def run_upsert_user_pages(spark, folder):
+    root = new_work_dir(spark, "user-pages")
+    return maintenance.upsert_user_pages(read_user_pages(spark, folder), read_events(spark, folder), root)
+
+
+def run_refresh_hourly_reports(spark, folder, as_of=DEFAULT_AS_OF):
+    root = new_work_dir(spark, "reports")
+    return refresh.refresh_hourly_reports(read_events(spark, folder), as_of, root)
+
+
+def run_upsert_snapshots(spark, folder):
+    root = new_work_dir(spark, "reports")
+    times = scan_table(spark, folder, "query_requests").select(F.col("received_at").alias("as_of"))
+    return refresh.upsert_snapshots(read_events(spark, folder), times, root)
+
+
+def run_recent_snapshots(spark, folder, as_of=DEFAULT_AS_OF):
+    root = new_work_dir(spark, "reports")
+    return refresh.recent_snapshots(read_events(spark, folder), as_of, root)
+
+
+def run_backfill_bot_snapshots(spark, folder):
+    root = new_work_dir(spark, "reports")
+    return refresh.backfill_bot_snapshots(read_events(spark, folder), root)
+
+
+def run_backfill_top_user_snapshots(spark, folder):
+    root = new_work_dir(spark, "reports")
+    return refresh.backfill_top_user_snapshots(read_events(spark, folder), root)
+
+
+def run_answer_requests(spark, folder):
+    out = new_work_dir(spark, "answers")
+    answers = requests_plan.answer_requests(
+        scan_table(spark, folder, "query_requests"), read_events(spark, folder)
+    )
+    sinks.write_json(answers, out)
+    return spark.read.schema(ANSWER_SCHEMA).json(out)
+
+
+def run_export_json(spark, folder):
+    out = new_work_dir(spark, "export")
+    return export.export_json(read_events(spark, folder), out)
+
+
+def run_republish_history(spark, folder):
+    out = new_work_dir(spark, "republish")
+    return export.republish_history(read_events(spark, folder), out)
+
+
+def run_capture_feed_to_topic(spark, folder):
+    out = new_work_dir(spark, "capture")
+    return export.capture_feed_to_topic(_frames(spark, folder), out)
