@@ -72,7 +72,7 @@ def write_ingest_batch(classified: DataFrame, root: str, batch_id: int) -> None:
     store.write_batch(rejects, f"{root}/rejects", batch_id)
     store.write_batch(lookups.domain_pages(accepted), f"{root}/domain_pages", batch_id)
     store.write_batch(lookups.page_ids(accepted), f"{root}/page_ids", batch_id)
-    store.write_batch(lookups.resolve_user_pages(facts), f"{root}/user_pages", batch_id)
+    store.write_batch(latest_by_arrival(facts), f"{root}/user_pages", batch_id)
     offsets = classified.groupBy("partition").agg(F.max("offset").alias("offset"))
     store.write_batch(offsets, f"{root}/offsets", batch_id)
 
@@ -122,6 +122,9 @@ USER_PAGE_ROW_SCHEMA = T.StructType(
         T.StructField("user_text", T.StringType()),
         T.StructField("url", T.StringType()),
         T.StructField("date", T.TimestampType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
         T.StructField("seq", T.LongType()),
     ]
 )
@@ -150,6 +153,27 @@ def read_page_ids(spark: SparkSession, root: str) -> DataFrame:
     return store.read_batches(spark, f"{root}/page_ids", PAGE_ID_SCHEMA).select("page_id", "url").distinct()
 
 
+def latest_by_arrival(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, date, url): the name of its last arrival.
+
+    Arrival order is (timestamp, partition, offset), the order of the topic.
+    Applying it again to its own output gives the same rows, so per-batch
+    results can be merged by resolving their union.
+    """
+    last = F.max(F.struct("timestamp", "partition", "offset", "user_text", "seq")).alias("last")
+    return rows.groupBy("user_id", "date", "url").agg(last).select(
+        "user_id",
+        F.col("last.user_text").alias("user_text"),
+        "url",
+        "date",
+        F.col("last.timestamp").alias("timestamp"),
+        F.col("last.partition").alias("partition"),
+        F.col("last.offset").alias("offset"),
+        F.col("last.seq").alias("seq"),
+    )
+
+
 def read_user_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The resolved user pages: one row per key, the last arrival's name."""
     rows = store.read_batches(spark, f"{root}/user_pages", USER_PAGE_ROW_SCHEMA)
-    return lookups.resolve_user_pages(rows)
+    return latest_by_arrival(rows.drop("batch_id")).select("user_id", "user_text", "url", "date")

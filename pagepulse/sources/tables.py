@@ -32,3 +32,18 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 def read_user_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The stored user-pages lookup, with its batch partition column."""
     return scan_table(spark, folder, "user_pages")
+
+
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A path the streaming file source accepts for table ``name``.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as one file is streamed through a glob matching that file alone.
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
