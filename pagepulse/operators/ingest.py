@@ -173,18 +173,24 @@ def conform_events(events: DataFrame) -> DataFrame:
     )
 
 
-def arrival_seq(events: DataFrame, base: int, floor_micros: int) -> DataFrame:
+ARRIVALS_PER_MILLI = 8192
+
+
+def arrival_seq(events: DataFrame, base: int, floor_millis: int) -> DataFrame:
     """Add ``seq``: an arrival position ordering rows by timestamp, partition, offset.
 
-    ``seq = base + (micros(timestamp) - floor_micros) * 1024 + rank`` where
-    ``rank`` orders the rows sharing one timestamp by partition and offset.
-    Rows sharing a timestamp form small groups, so the window stays cheap.
+    ``seq = base + (millis(timestamp) - floor_millis) * 8192 + rank`` where
+    ``rank`` orders the rows of one millisecond by timestamp, partition and
+    offset.  Topic timestamps have millisecond precision, so rows sharing one
+    form small groups and the window stays cheap; the scale leaves room for
+    any date before the year 30000.
     """
-    same_ts = Window.partitionBy("timestamp").orderBy("partition", "offset")
-    rank = F.row_number().over(same_ts) - 1
+    milli = F.unix_millis("timestamp")
+    same_ms = Window.partitionBy(milli).orderBy("timestamp", "partition", "offset")
+    rank = F.row_number().over(same_ms) - 1
     return events.withColumn(
         "seq",
-        F.lit(base) + (F.unix_micros("timestamp") - F.lit(floor_micros)) * F.lit(1024) + rank,
+        F.lit(base) + (milli - F.lit(floor_millis)) * F.lit(ARRIVALS_PER_MILLI) + rank,
     )
 
 
@@ -197,7 +203,7 @@ def append_events(history: DataFrame, records: DataFrame) -> DataFrame:
     """
     new = accepted_events(records)
     top = history.agg(F.max("seq")).first()[0]
-    floor = records.agg(F.min(F.unix_micros("timestamp"))).first()[0]
+    floor = records.agg(F.min(F.unix_millis("timestamp"))).first()[0]
     base = (top if top is not None else -1) + 1
     floor = floor if floor is not None else 0
     topic = arrival_seq(new, base, floor).select(
