@@ -71,17 +71,16 @@ def user_page_summary(events: DataFrame) -> DataFrame:
     ``collect_list`` is combined partially in each task before the shuffle.
     """
     entry = F.struct("seq", "page_title")
-    first = F.min(F.struct("seq", "user_id")).alias("first")
     return (
         events.groupBy("user_text")
         .agg(
-            first,
+            F.min_by("user_id", F.struct("seq", "user_id")).alias("user_id"),
             F.count(F.lit(1)).alias("count"),
             F.sort_array(F.collect_list(entry)).alias("entries"),
         )
         .select(
             "user_text",
-            F.col("first.user_id").alias("user_id"),
+            "user_id",
             "count",
             F.transform("entries", lambda e: e["page_title"]).alias("titles"),
         )

@@ -38,9 +38,15 @@ REJECT_REASONS = [
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add ``text`` (the value as a string) and ``j`` (its parsed fields)."""
+    """Add ``text`` (the value as a string) and ``j`` (its parsed fields).
+
+    The parse is produced by a one-row generator: filters on the parsed
+    fields then stay above it instead of being pushed below with the parse
+    inlined into every condition, so each payload is parsed exactly once.
+    """
     text = payload_text(F.col("value"))
-    return records.withColumn("text", text).withColumn("j", parse_payload(F.col("text")))
+    with_text = records.withColumn("text", text)
+    return with_text.withColumn("j", F.explode(F.array(parse_payload(F.col("text")))))
 
 
 def _reason(j: Column, text: Column) -> Column:

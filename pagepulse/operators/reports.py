@@ -122,10 +122,15 @@ def hourly_domain_counts(events: DataFrame) -> DataFrame:
 
 
 def hourly_user_partials(events: DataFrame) -> DataFrame:
-    """Per (hour, name): row count and the (seq, user_id) of its first row."""
+    """Per (hour, name): row count, lowest seq and the user_id of that row.
+
+    ``min_by`` keeps fixed-width buffers, so the aggregate stays hash-based;
+    rows sharing a seq are copies of one delivery.
+    """
     return with_hour(events).groupBy("h", "user_text").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("seq", "user_id")).alias("first"),
+        F.min("seq").alias("first_seq"),
+        F.min_by("user_id", "seq").alias("first_id"),
     )
 
 
@@ -218,7 +223,7 @@ def _winner_titles(events: DataFrame, winners: DataFrame, hours: int) -> DataFra
 def _pack_ranked(ranked: DataFrame, titles: DataFrame) -> DataFrame:
     entry = F.struct(
         F.col("user_text"),
-        F.col("first.user_id").alias("user_id"),
+        F.col("first_id").alias("user_id"),
         F.col("n").alias("count"),
         F.coalesce(F.col("titles"), F.array().cast("array<string>")).alias("titles"),
     )
@@ -248,7 +253,11 @@ def sliding_top_user_snapshots(
         per_window = (
             _expand_to_windows(partials, hours)
             .groupBy("s", "user_text")
-            .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+            .agg(
+                F.sum("n").alias("n"),
+                F.min("first_seq").alias("first_seq"),
+                F.min_by("first_id", "first_seq").alias("first_id"),
+            )
         )
     ranked = _rank_users(_only(per_window, starts), k)
     titles = _winner_titles(events, ranked.select("s", "user_text"), hours)
