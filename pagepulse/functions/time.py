@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,30 @@ def shift_hours(ts: Column, n: int) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` as a bigint."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)
+
+
+def utc_datetime(value) -> dt.datetime:
+    """A UTC-aware datetime from ``yyyy-MM-dd HH:mm:ss`` text or a datetime.
+
+    Naive datetimes are taken as UTC.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.strptime(value.strip(), "%Y-%m-%d %H:%M:%S")
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)
+
+
+def utc_literal(value) -> Column:
+    """A timestamp literal for a parameter, so filters on it reach the scan."""
+    return F.lit(utc_datetime(value))
+
+
+def hour_floor(value) -> dt.datetime:
+    """The parameter truncated to its UTC hour."""
+    return utc_datetime(value).replace(minute=0, second=0, microsecond=0)
+
+
+def hours_before(value, n: int) -> Column:
+    """Literal: the hour of ``value`` moved back ``n`` hours."""
+    return F.lit(hour_floor(value) - dt.timedelta(hours=n))

@@ -17,13 +17,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.time import utc_literal
+
 
 def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    return F.lit(value).cast("timestamp")
+    return utc_literal(value)
 
 
 def resolve_user_pages(rows: DataFrame) -> DataFrame:

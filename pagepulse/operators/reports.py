@@ -22,12 +22,22 @@ counted in all six of its windows alike.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagepulse.functions.time import hour_of_day, hour_start, hour_text, shift_hours
+from pagepulse.functions.time import (
+    hour_of_day,
+    hour_start,
+    hour_text,
+    hours_before,
+    shift_hours,
+    utc_datetime,
+    utc_literal,
+)
 from pagepulse.schema import BOT_STAT_TYPE, DOMAIN_MAP_TYPE, TOP_USER_TYPE
 
 TOP_K = 20
@@ -36,18 +46,15 @@ REFRESH_SPAN = 6
 
 
 def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    return F.lit(value).cast("timestamp")
+    return utc_literal(value)
 
 
-def _hour_of(value) -> Column:
-    return hour_start(_ts(value))
+# ---------------------------------------------------------------- filters
 
 
-# ---------------------------------------------------------------- filters
+def hour_of_day_of(value, back: int = 0) -> int:
+    """UTC hour of day of a parameter moved back ``back`` hours."""
+    return (utc_datetime(value) - dt.timedelta(hours=back)).hour
 
 
 def hour_slice(events: DataFrame, hour, clock: str = "absolute") -> DataFrame:
@@ -56,10 +63,9 @@ def hour_slice(events: DataFrame, hour, clock: str = "absolute") -> DataFrame:
     ``clock='hour_of_day'`` instead keeps every row whose hour of day equals
     that of ``hour``, whatever the day.
     """
-    start = _ts(hour)
     if clock == "hour_of_day":
-        return events.filter(F.col("hour_of_day") == F.hour(start))
-    return events.filter((F.col("date") >= start) & (F.col("date") < shift_hours(start, 1)))
+        return events.filter(F.col("hour_of_day") == F.lit(hour_of_day_of(hour)))
+    return events.filter((F.col("date") >= _ts(hour)) & (F.col("date") < hours_before(hour, -1)))
 
 
 def retain_recent(events: DataFrame, as_of, clock: str = "absolute") -> DataFrame:
@@ -68,10 +74,9 @@ def retain_recent(events: DataFrame, as_of, clock: str = "absolute") -> DataFram
     Rows dated after ``as_of`` are kept.  ``clock='hour_of_day'`` drops only
     the rows whose hour of day is that of ``H - 6h``.
     """
-    h = _hour_of(as_of)
     if clock == "hour_of_day":
-        return events.filter(F.col("hour_of_day") != F.hour(shift_hours(h, -6)))
-    return events.filter(F.col("date") >= shift_hours(h, -7))
+        return events.filter(F.col("hour_of_day") != F.lit(hour_of_day_of(as_of, back=6)))
+    return events.filter(F.col("date") >= hours_before(as_of, 7))
 
 
 def event_hour(events: DataFrame) -> DataFrame:
@@ -300,36 +305,33 @@ def _fill(skeleton: DataFrame, stats: DataFrame, empty: Column) -> DataFrame:
 
 def a1(events: DataFrame, as_of) -> DataFrame:
     """Pages per domain in each of the six hours ``[H-7h, H-1h)``."""
-    h = _hour_of(as_of)
     recent = events.filter(
-        (F.col("date") >= shift_hours(h, -7)) & (F.col("date") < shift_hours(h, -1))
+        (F.col("date") >= hours_before(as_of, 7)) & (F.col("date") < hours_before(as_of, 1))
     )
-    skeleton = _window_skeleton(events.sparkSession, shift_hours(h, -7), REFRESH_SPAN, 1)
+    skeleton = _window_skeleton(events.sparkSession, hours_before(as_of, 7), REFRESH_SPAN, 1)
     empty = F.create_map().cast(DOMAIN_MAP_TYPE)
     return _fill(skeleton, pack_domain_map(recent), empty)
 
 
-def _a_window_events(events: DataFrame, h: Column) -> DataFrame:
-    lo = shift_hours(h, -(REFRESH_SPAN + WINDOW_HOURS))
-    return events.filter((F.col("date") >= lo) & (F.col("date") < shift_hours(h, -1)))
+def _a_window_events(events: DataFrame, as_of) -> DataFrame:
+    lo = hours_before(as_of, REFRESH_SPAN + WINDOW_HOURS)
+    return events.filter((F.col("date") >= lo) & (F.col("date") < hours_before(as_of, 1)))
 
 
 def a2(events: DataFrame, as_of) -> DataFrame:
     """Bot pages per domain; six snapshots of six hours, the newest ``[H-7h, H-1h)``."""
-    h = _hour_of(as_of)
-    first = shift_hours(h, -(REFRESH_SPAN + WINDOW_HOURS))
+    first = hours_before(as_of, REFRESH_SPAN + WINDOW_HOURS)
     skeleton = _window_skeleton(events.sparkSession, first, REFRESH_SPAN, WINDOW_HOURS)
-    stats = sliding_bot_snapshots(_a_window_events(events, h))
+    stats = sliding_bot_snapshots(_a_window_events(events, as_of))
     empty = F.array().cast(T.ArrayType(BOT_STAT_TYPE))
     return _fill(skeleton, stats, empty)
 
 
 def a3(events: DataFrame, as_of, k: int = TOP_K) -> DataFrame:
     """Top ``k`` names over the same six snapshots as ``a2``."""
-    h = _hour_of(as_of)
-    first = shift_hours(h, -(REFRESH_SPAN + WINDOW_HOURS))
+    first = hours_before(as_of, REFRESH_SPAN + WINDOW_HOURS)
     skeleton = _window_skeleton(events.sparkSession, first, REFRESH_SPAN, WINDOW_HOURS)
-    scoped = _a_window_events(events, h)
+    scoped = _a_window_events(events, as_of)
     stats = sliding_top_user_snapshots(scoped, WINDOW_HOURS, k)
     empty = F.array().cast(T.ArrayType(TOP_USER_TYPE))
     return _fill(skeleton, stats, empty)
@@ -351,9 +353,8 @@ def hourly_domain_store(events: DataFrame) -> DataFrame:
 
 def recent_snapshots(stored: DataFrame, as_of) -> DataFrame:
     """Stored snapshots with ``H-6h <= time_end <= H-1h``, by ``time_start``."""
-    h = _hour_of(as_of)
     return stored.filter(
-        F.col("time_end").between(shift_hours(h, -REFRESH_SPAN), shift_hours(h, -1))
+        F.col("time_end").between(hours_before(as_of, REFRESH_SPAN), hours_before(as_of, 1))
     ).orderBy("time_start")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.functions.time import hours_before
 from pagepulse.operators import reports
 from pagepulse.schema import A1_SCHEMA, A2_SCHEMA, A3_SCHEMA
 from pagepulse.sources import store
@@ -52,12 +53,11 @@ def refresh_hourly_reports(events: DataFrame, as_of, root: str) -> DataFrame:
     """Store one refresh and return its rows, read back from the tables."""
     store_refresh(events, as_of, root)
     spark = events.sparkSession
-    h = reports._hour_of(as_of)
-    first = reports.shift_hours(h, -(reports.REFRESH_SPAN + reports.WINDOW_HOURS))
+    first = hours_before(as_of, reports.REFRESH_SPAN + reports.WINDOW_HOURS)
     parts = []
     for name in REPORT_SCHEMAS:
         stored = read_report(spark, root, name).filter(
-            (F.col("time_start") >= first) & (F.col("time_end") <= reports.shift_hours(h, -1))
+            (F.col("time_start") >= first) & (F.col("time_end") <= hours_before(as_of, 1))
         )
         parts.append(as_json_rows(name, stored))
     out = parts[0]
