@@ -45,3 +45,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/pagepulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large inputs: adaptive execution re-plans joins and partition
+# counts from runtime sizes and splits skewed shuffle partitions.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+}
+
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """Apply the large-input settings and size the shuffle for ``input_bytes``.
+
+    One shuffle partition per 256 MiB of input keeps each task's share of a
+    shuffle within executor memory; adaptive execution then merges small
+    partitions and splits skewed ones at run time.
+    """
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    partitions = max(200, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return ensure_utc(spark)
