@@ -1,13 +1,11 @@
-"""Clusters of named users linked by creating the same title on different domains.
+"""Connected components, and clusters of users who created the same titles.
 
-Two users are linked when one created a title on some domain and the other
-created the same title on a different domain.  For a title created on two or
-more domains, all of its creators end up connected, so the graph is built as
-user-title edges for those titles alone: no pairs of users are ever listed.
-Components are found by label propagation on the bipartite edges: a title
-takes the least label of its users, a user the least label of its titles,
-until nothing changes.  Each round cuts the lineage with a reliable
-checkpoint.
+Components come from alternating two steps on the edge list.  The large-star
+step links every larger neighbour of a node to the least node next to it; the
+small-star step does the same for the node and its smaller neighbours.  The
+edges end as one star per component around its least node.  The number of
+rounds grows with the logarithm of the longest chain, and each round cuts the
+lineage with a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -17,51 +15,73 @@ from pyspark.sql import functions as F
 
 from pagepulse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """Edges (a, b) with a > b, after one large-star or small-star step."""
+    if large:
+        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        both = edges
+    least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    linked = both.join(least, "a")
+    if large:
+        moved = linked.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = linked.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
+            least.select("a", F.col("low").alias("b"))
+        )
+    return moved.filter(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node and component (its least reachable node) of every node in two-column ``edges``.
+
+    Edges have no direction; repeated edges and loops change nothing, and edges
+    with a null end are left out.  A node that only has a loop is a component.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    one, two = edges.columns
+    given = edges.select(F.col(one).alias("x"), F.col(two).alias("y")).dropna()
+    alone = given.filter(F.col("x") == F.col("y")).select(F.col("x").alias("a"))
+    current = (
+        given.filter(F.col("x") != F.col("y"))
+        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        found = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+        if found == state or found[0] == 0:
+            break
+        state = found
+        current = _star(_star(current, large=True), large=False).checkpoint()
+    stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = current.select(F.col("b").alias("a")).unionAll(alone).distinct().join(current, "a", "left_anti")
+    return stars.unionAll(roots.select(F.col("a").alias("node"), F.col("a").alias("component")))
 
 
-def title_edges(events: DataFrame) -> DataFrame:
-    """Distinct (user_id, page_title) edges of titles created on 2+ domains."""
+def title_links(events: DataFrame) -> DataFrame:
+    """Links (user_id, first_user) through titles created on two or more domains.
+
+    All creators of such a title are connected, so each is linked to the least
+    of them; no pairs of users are listed.
+    """
     rows = events.filter((F.col("user_id") != 0) & F.col("page_title").isNotNull()).select(
         "user_id", "page_title", "domain"
     )
     shared = (
         rows.groupBy("page_title")
-        .agg(F.count_distinct("domain").alias("domains"))
-        .filter(F.col("domains") >= 2)
-        .select("page_title")
+        .agg(F.min("user_id").alias("first_user"), F.min("domain").alias("one"), F.max("domain").alias("other"))
+        .filter(F.col("one") != F.col("other"))
+        .select("page_title", "first_user")
     )
-    return rows.join(shared, "page_title", "left_semi").select("user_id", "page_title").distinct()
-
-
-def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per user of ``edges``: ``component``, the least user id reachable."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        title_label = edges.join(labels, "user_id").groupBy("page_title").agg(
-            F.min("label").alias("t")
-        )
-        user_label = edges.join(title_label, "page_title").groupBy("user_id").agg(
-            F.min("t").alias("u")
-        )
-        updated = (
-            labels.join(user_label, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("u", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    return rows.select("user_id", "page_title").join(shared, "page_title").select("user_id", "first_user").distinct()
 
 
 def cross_domain_title_components(events: DataFrame) -> DataFrame:
     """Users in components of two or more users, with component and size."""
-    comps = connected_users(title_edges(events))
+    comps = connected_components(title_links(events)).withColumnRenamed("node", "user_id")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").filter(F.col("size") >= 2).select(
         "user_id", "component", "size"

@@ -4,9 +4,10 @@ Every job pins the session time zone to UTC: event times are UTC and the
 hour-of-day and report labels must not depend on the machine's zone.
 
 Jobs that write tables or stream state put them under the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``), read from the session.  A
-session without one gets the warehouse folder instead, which is shared by
-definition on a cluster.
+checkpoint folder (``spark.checkpoint.dir``), read from the session.  Only a
+local session may do without one; it then uses its warehouse folder.  On a
+cluster a missing setting is an error, since executors would each write to
+their own disk.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
