@@ -5,7 +5,7 @@ step links every larger neighbour of a node to the least node next to it; the
 small-star step does the same for the node and its smaller neighbours.  The
 edges end as one star per component around its least node.  The number of
 rounds grows with the logarithm of the longest chain, and each round cuts the
-lineage with a reliable checkpoint.
+lineage with a stored table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.session import ensure_checkpoint_dir
+from pagepulse.session import stored
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -39,23 +39,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges have no direction; repeated edges and loops change nothing, and edges
     with a null end are left out.  A node that only has a loop is a component.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     one, two = edges.columns
     given = edges.select(F.col(one).alias("x"), F.col(two).alias("y")).dropna()
     alone = given.filter(F.col("x") == F.col("y")).select(F.col("x").alias("a"))
-    current = (
-        given.filter(F.col("x") != F.col("y"))
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
+    links = given.filter(F.col("x") != F.col("y")).select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+    current = stored(links.distinct(), "edges")
     state = None
     while True:
         found = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if found == state or found[0] == 0:
             break
         state = found
-        current = _star(_star(current, large=True), large=False).checkpoint()
+        current = stored(_star(_star(current, large=True), large=False), "edges")
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = current.select(F.col("b").alias("a")).unionAll(alone).distinct().join(current, "a", "left_anti")
     return stars.unionAll(roots.select(F.col("a").alias("node"), F.col("a").alias("component")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
@@ -50,6 +50,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/pagepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str = "stage") -> DataFrame:
+    """``frame`` written as a table in a fresh work folder and read back.
+
+    Later jobs neither repeat its work nor depend on the executors that did it.
+    Unlike a checkpoint, the rows are computed once.
+    """
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 # Settings for large inputs: adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed shuffle partitions.
 SCALE_SETTINGS = {
