@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import language, mixing, pii, sharding, simhash, warc
+from pagepulse.llm import decontamination, language, mixing, pii, sharding, simhash, warc
 from pagepulse.session import new_work_dir
 
 
@@ -56,3 +56,8 @@ def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_report(_table(spark, folder, "documents"))
+
+
+def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
