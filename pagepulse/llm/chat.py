@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.session import ensure_checkpoint_dir
+from pagepulse.session import stored
 
 START, COLON, END = "### ", ": ", "</turn>\n"
 #: Control strings and what stands for them inside texts.  The backslash comes first.
@@ -55,35 +55,32 @@ def reply_paths(replies: DataFrame) -> DataFrame:
     to a missing message starts a path of its own.  Messages whose replies run
     in a circle have no root and no path.
     """
-    ensure_checkpoint_dir(replies.sparkSession)
     nodes = replies.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known")).distinct()
     answered = nodes.select("tree", F.col("parent").alias("node")).filter(F.col("node").isNotNull()).distinct()
-    ends = (
+    ends = stored(
         nodes.join(known, ["tree", "parent"], "left")
         .join(answered.withColumn("answered", F.lit(True)), ["tree", "node"], "left")
         .select(
             "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), F.array("node").alias("path"), "score",
             F.col("answered").isNull().alias("leaf"),
-        )
-        .checkpoint()
+        ),
+        "paths",
     )
     rounds = max(1, ends.count()).bit_length()
-    while rounds and ends.filter("up IS NOT NULL").limit(1).count():
-        above = ends.select(
+    rooted, open_ends = ends.filter("up IS NULL"), ends.filter("up IS NOT NULL")
+    while rounds and open_ends.limit(1).count():
+        above = rooted.unionByName(open_ends).select(
             "tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("path").alias("path2"), F.col("score").alias("score2")
         )
-        ends = (
-            ends.join(above, ["tree", "up"], "left")
-            .select(
-                "tree", "node", F.col("up2").alias("up"),
-                F.when(F.col("path2").isNull(), F.col("path")).otherwise(F.concat("path2", "path")).alias("path"),
-                (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score"), "leaf",
-            )
-            .checkpoint()
+        longer = open_ends.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("up2").alias("up"), F.concat("path2", "path").alias("path"),
+            (F.col("score") + F.col("score2")).alias("score"), "leaf",
         )
+        longer = stored(longer, "paths")
+        rooted, open_ends = rooted.unionByName(longer.filter("up IS NULL")), longer.filter("up IS NOT NULL")
         rounds -= 1
-    return ends.filter("leaf AND up IS NULL").select("tree", F.col("node").alias("leaf"), "path", "score")
+    return rooted.filter("leaf").select("tree", F.col("node").alias("leaf"), "path", "score")
 
 
 def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:

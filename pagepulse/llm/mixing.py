@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.llm.splitters import KEY_MASK, find_splitters, hashed_key
-from pagepulse.session import ensure_checkpoint_dir
+from pagepulse.session import stored
 
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
@@ -107,15 +107,12 @@ def mix_sources(
     empty text has no words.  Columns with the names of the added ones are
     replaced.  The same rows give the same mix in every run.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
     added = ("size", "source_size", "target", "passes", "finish")
     documents = documents.drop(*added)
     passes = F.explode(F.array(*(_finish(i) for i in range(max_passes))))
     queue = _queue(documents.select("doc_id", "source", "text"), weights, max_passes, seed)
-    keys = queue.select(
-        passes.alias("group"), hashed_key(F.col("doc_id")).alias("member"), F.col("size").alias("weight")
-    ).checkpoint()
+    member = hashed_key(F.col("doc_id")).alias("member")
+    keys = stored(queue.select(passes.alias("group"), member, F.col("size").alias("weight")), "mix-keys")
     cut, _, _ = find_splitters(keys, [1 / max_passes], BUDGET_TOLERANCE, 1.0)
     end = cut[0].group if cut else KEY_MASK
     taken = sum(((_finish(i) < end).cast("int") for i in range(max_passes)), F.lit(0))

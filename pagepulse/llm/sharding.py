@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.llm.splitters import at_part, find_splitters, hashed_key, part_of
-from pagepulse.session import ensure_checkpoint_dir
+from pagepulse.session import stored
 
 SHARDS = 8
 EDGE_TOLERANCE = 0.0005
@@ -39,12 +39,10 @@ def shard_documents(
     and id stay together.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
     text = F.coalesce(F.col("text"), F.lit(""))
     group, member = hashed_key(text), hashed_key(F.col("doc_id"))
-    keys = documents.select(
-        group.alias("group"), member.alias("member"), stored_bytes(F.col("text")).alias("weight")
-    ).checkpoint()
+    weight = stored_bytes(F.col("text")).alias("weight")
+    keys = stored(documents.select(group.alias("group"), member.alias("member"), weight), "shard-keys")
     ranges = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
     parts = shards * ranges
     splitters, _, _ = find_splitters(

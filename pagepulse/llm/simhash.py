@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.operators.graph import connected_components
-from pagepulse.session import ensure_checkpoint_dir
+from pagepulse.session import stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -124,7 +124,7 @@ def _sharded(codes: DataFrame, radius: int, large: int) -> DataFrame:
     while True:
         rows = rows.withColumn("bits", F.col("code").bitwiseAND(F.col("mask")))
         sizes = rows.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        rows = rows.join(sizes, ["mask", "bits"]).checkpoint()
+        rows = stored(rows.join(sizes, ["mask", "bits"]), "shards")
         divided = {m: _blocks(m, radius + 1) for m in masks if BITS - m.bit_count() > 2 * (radius + 1)}
         small = rows.filter(F.col("n") <= large) if divided else rows
         shards = small if shards is None else shards.unionByName(small)
@@ -139,7 +139,6 @@ def _sharded(codes: DataFrame, radius: int, large: int) -> DataFrame:
 
 def near_links(codes: DataFrame, radius: int = MAX_DISTANCE, large: int = LARGE_SHARD) -> DataFrame:
     """Links (a, b) that connect whatever items of ``codes`` (distinct code, item) lie within the radius."""
-    ensure_checkpoint_dir(codes.sparkSession)
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
@@ -171,8 +170,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_dist
     returned as often as they come; rows without a doc_id get the component of
     their fingerprint, null if no row there has an id.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    coded = documents.select("doc_id", simhash(F.col("text"), shingle).alias("code")).checkpoint()
+    coded = stored(documents.select("doc_id", simhash(F.col("text"), shingle).alias("code")), "fingerprints")
     codes = coded.groupBy("code").agg(F.min("doc_id").alias("item"))
     links = near_links(codes.dropna(), max_distance)
     components = connected_components(links)
