@@ -71,6 +71,16 @@ class BenchmarkIndex:
                 self.short[len(words)].add(tuple(words))
             else:
                 self.known.update(weights)
+        self.stride = min((self._stride(size) for size in self.sizes), default=1)
+
+    def _stride(self, size: int) -> int:
+        """Looking at every n-th shingle only, a similar window of this size still shows a known one."""
+        width = size - SHINGLE_WORDS + 1
+        return 1 if width < 1 else max(1, width // (width - self._enough(size) + 1))
+
+    def _enough(self, size: int) -> int:
+        """The least number of known shingles in a window that is similar to an item of this size."""
+        return math.ceil(self.min_similarity * (size - SHINGLE_WORDS + 1) - 1e-9)
 
     def _blocks(self, code: int) -> Iterator[tuple[int, int]]:
         cuts = [BITS * i // (self.radius + 1) for i in range(self.radius + 2)]
@@ -79,7 +89,10 @@ class BenchmarkIndex:
 
     def _windows(self, words: list[str]) -> Iterator[tuple[int, int]]:
         """Size and start of every window that holds enough known shingles to be similar to an item."""
-        hits = [i for i, s in enumerate(shingles(words)) if s in self.known]
+        spread = zip(*(words[i :: self.stride] for i in range(SHINGLE_WORDS)), strict=False)
+        hits = []
+        if not self.known.isdisjoint(spread):
+            hits = [i for i, s in enumerate(shingles(words)) if s in self.known]
         before = None
         for size in self.sizes:
             if size < SHINGLE_WORDS:
@@ -90,8 +103,8 @@ class BenchmarkIndex:
                     marks[hits] = 1
                     before = np.r_[0, np.cumsum(marks)]
                 width = min(size - SHINGLE_WORDS + 1, len(before) - 1)
-                enough = math.ceil(self.min_similarity * (size - SHINGLE_WORDS + 1) - 1e-9)
-                yield from ((size, i) for i in np.flatnonzero(before[width:] - before[:-width] >= enough).tolist())
+                held = before[width:] - before[:-width]
+                yield from ((size, i) for i in np.flatnonzero(held >= self._enough(size)).tolist())
 
     def find(self, text: str | None) -> list[tuple[int, float, int, int]]:
         """Items in a text: item_id, similarity, first word and end word of the most similar window."""
