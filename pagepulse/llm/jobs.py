@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import decontamination, language, mixing, pii, sharding, simhash, warc
+from pagepulse.llm import decontamination, language, mixing, pii, repeats, sharding, simhash, warc
 from pagepulse.session import new_work_dir
 
 
@@ -61,3 +61,8 @@ def run_near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def run_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages that earlier ones hold."""
+    return repeats.repeat_report(_table(spark, folder, "documents"))
