@@ -27,11 +27,12 @@ def run_language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, eight shards of near equal bytes."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    documents = _table(spark, folder, "documents").select("doc_id", "text", checksum)
     return sharding.shard_documents(documents).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
