@@ -57,7 +57,7 @@ def stored(frame: DataFrame, name: str = "stage") -> DataFrame:
     Unlike a checkpoint, the rows are computed once.
     """
     path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
