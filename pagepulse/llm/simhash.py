@@ -26,6 +26,8 @@ MAX_DISTANCE = 3
 SEED = 42
 BITS = 64
 LARGE_SHARD = 2000
+#: Shards of the third level agree in 37 bits; what is still large then is a dense group that no division parts.
+MAX_LEVELS = 3
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -117,24 +119,27 @@ def _signed(value: int) -> int:
 
 
 def _sharded(codes: DataFrame, radius: int, large: int) -> DataFrame:
-    """code and item in every shard (mask, bits) of at least two; large shards are divided while bits remain."""
-    masks = _blocks(0, radius + 1)
-    rows = codes.withColumn("mask", F.explode(F.array(*(F.lit(_signed(m)) for m in masks))))
-    shards = None
-    while True:
+    """code and item in every shard (mask, bits) of at least two; large shards are divided up to ``MAX_LEVELS``."""
+    spark = codes.sparkSession
+    finer = lambda masks: F.broadcast(
+        spark.createDataFrame([(_signed(m), _signed(b)) for m in masks for b in _blocks(m, radius + 1)], "mask long, finer long")
+    )
+    shards, masks = None, [0]
+    rows = codes.withColumn("mask", F.lit(0).cast("long"))
+    for level in range(1, MAX_LEVELS + 1):
+        rows = rows.join(finer(masks), "mask").select("code", "item", F.col("finer").alias("mask"))
         rows = rows.withColumn("bits", F.col("code").bitwiseAND(F.col("mask")))
         sizes = rows.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         rows = stored(rows.join(sizes, ["mask", "bits"]), "shards")
-        divided = {m: _blocks(m, radius + 1) for m in masks if BITS - m.bit_count() > 2 * (radius + 1)}
-        small = rows.filter(F.col("n") <= large) if divided else rows
+        is_large = (F.col("n") > large) & F.lit(level < MAX_LEVELS)
+        small = rows.filter(~is_large)
         shards = small if shards is None else shards.unionByName(small)
-        if not divided or not rows.filter(F.col("n") > large).limit(1).count():
-            return shards.drop("n")
-        finer = F.lit(None).cast("array<long>")
-        for m, blocks in divided.items():
-            finer = F.when(F.col("mask") == _signed(m), F.array(*(F.lit(_signed(b)) for b in blocks))).otherwise(finer)
-        rows = rows.filter(F.col("n") > large).select("code", "item", F.explode(finer).alias("mask"))
-        masks = sorted({b for blocks in divided.values() for b in blocks})
+        rows = rows.filter(is_large)
+        # As many as there are masks, whatever the number of rows.
+        masks = [r["mask"] % (1 << BITS) for r in rows.select("mask").distinct().collect()]
+        if not masks:
+            break
+    return shards.drop("n")
 
 
 def near_links(codes: DataFrame, radius: int = MAX_DISTANCE, large: int = LARGE_SHARD) -> DataFrame:
