@@ -21,6 +21,7 @@ MAX_PASSES = 3
 WORD = "[^\\x20\\x09-\\x0D]+"
 FINISH_SCALE = float(1 << 32)
 BUDGET_TOLERANCE = 1e-9
+ADDED = ("size", "source_size", "target", "passes", "finish")
 
 
 def word_count(text: Column) -> Column:
@@ -76,16 +77,16 @@ def _queue(documents: DataFrame, weights: tuple[int, ...], max_passes: int, seed
     )
     earlier = Window.partitionBy("__key").orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        pieces_of.withColumn("before", F.coalesce(F.sum("piece_size").over(earlier), F.lit(0)))
+        pieces_of.withColumn("__before", F.coalesce(F.sum("piece_size").over(earlier), F.lit(0)))
         .join(targets, F.col("__key") == F.col("key"))
-        .select("__key", "__piece", "before", "source_size", "target")
+        .select("__key", "__piece", "__before", "source_size", "target")
     )
     within = Window.partitionBy("__key", "__piece").orderBy("__turn", "doc_id", F.xxhash64("text"))
     return (
         queued.withColumn("__within", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
         .join(offsets, ["__key", "__piece"])
-        .withColumn("__until", F.col("before") + F.col("__within"))
-        .drop("__key", "__piece", "__turn", "__within", "before")
+        .withColumn("__until", F.col("__before") + F.col("__within"))
+        .drop("__key", "__piece", "__turn", "__within", "__before")
     )
 
 
@@ -107,8 +108,7 @@ def mix_sources(
     empty text has no words.  Columns with the names of the added ones are
     replaced.  The same rows give the same mix in every run.
     """
-    added = ("size", "source_size", "target", "passes", "finish")
-    documents = documents.drop(*added)
+    documents = documents.drop(*ADDED)
     passes = F.explode(F.array(*(_finish(i) for i in range(max_passes))))
     queue = _queue(documents.select("doc_id", "source", "text"), weights, max_passes, seed)
     member = hashed_key(F.col("doc_id")).alias("member")
@@ -126,9 +126,10 @@ def mix_sources(
 
 def mixed_corpus(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as many times as the mix takes it, in the columns of ``documents``."""
+    own = {c: f"__own_{c}" for c in documents.columns if c in ADDED}
     return (
-        mix_sources(documents, **options)
+        mix_sources(documents.withColumnsRenamed(own), **options)
         .filter(F.col("passes") > 0)
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("passes"))))
-        .select(*documents.columns)
+        .select(*(F.col(own.get(c, c)).alias(c) for c in documents.columns))
     )
