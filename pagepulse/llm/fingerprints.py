@@ -23,7 +23,7 @@ LANE_DIGITS = LANE_BITS // 4
 
 def paragraphs(text: Column) -> Column:
     """Lines of a text without white space around them, blank ones left out; none for null."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), F.trim)
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line, F.lit(" \t\r")))
     return F.filter(lines, lambda line: line != "")
 
 
