@@ -127,8 +127,8 @@ def removed_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     groups = np.uint64(tasks * GROUPS_PER_TASK)
     table = f"text_blocks_{uuid.uuid4().hex}"
     texts = documents.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInPandas(_blocks, BLOCK_SCHEMA).write.bucketBy(tasks, "block").option(
-        "path", new_work_dir(spark, "blocks")
+    texts.mapInPandas(_blocks, BLOCK_SCHEMA).write.bucketBy(tasks, "block").options(
+        path=new_work_dir(spark, "blocks"), compression="zstd"
     ).saveAsTable(table)
     blocks = spark.table(table)
 
