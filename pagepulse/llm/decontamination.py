@@ -27,6 +27,8 @@ MIN_SIMILARITY = 0.8
 RADIUS = 20
 BITS = 64
 ITEMS_AT_ONCE = 20000
+WINDOWS_AT_ONCE = 4096
+WORDS_AT_ONCE = 1 << 16
 WORD = re.compile(r"\w+")
 
 
@@ -37,12 +39,15 @@ def shingles(words: list[str], width: int = SHINGLE_WORDS) -> list[tuple[str, ..
     return list(zip(*(words[i:] for i in range(width)), strict=False))
 
 
-def simhash(weights: Counter) -> int:
-    """64-bit fingerprint of weighted shingles."""
-    digests = b"".join(xxhash.xxh64_digest(" ".join(s)) for s in weights)
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, 8), axis=1)
-    counts = np.fromiter(weights.values(), np.int64, len(weights))
-    return int.from_bytes(np.packbits(counts @ bits * 2 > counts.sum()).tobytes(), "big")
+def hash_bits(parts: list[tuple[str, ...]]) -> np.ndarray:
+    """The 64 hash bits of each shingle, one row a shingle."""
+    digests = b"".join([xxhash.xxh64_digest(" ".join(s)) for s in parts])
+    return np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, 8), axis=1)
+
+
+def simhashes(counts: np.ndarray, width: int) -> np.ndarray:
+    """64-bit fingerprints of windows of ``width`` shingles, from how many of them set each bit."""
+    return np.packbits(counts * 2 > width, axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -52,76 +57,84 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class BenchmarkIndex:
-    """Items by their number of words, each size with a multi-index of its fingerprints."""
+    """Items by their number of words, each size with a multi-index of its fingerprints.
+
+    For every block of bits, a table tells which items have a given value there.
+    """
 
     def __init__(self, items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> None:
         self.min_similarity, self.radius = min_similarity, radius
-        self.sizes: dict[int, dict[tuple[int, int], list]] = {}
+        self.items: dict[int, list[tuple[int, Counter]]] = defaultdict(list)
         self.known: set[tuple[str, ...]] = set()
-        self.short: dict[int, set[tuple[str, ...]]] = defaultdict(set)
+        codes: dict[int, list[np.ndarray]] = defaultdict(list)
         for item_id, text in items:
             words = WORD.findall((text or "").lower())
             if not words:
                 continue
-            weights = Counter(shingles(words))
-            entry = (item_id, simhash(weights), weights)
-            for block in self._blocks(entry[1]):
-                self.sizes.setdefault(len(words), {}).setdefault(block, []).append(entry)
-            if len(words) < SHINGLE_WORDS:
-                self.short[len(words)].add(tuple(words))
-            else:
-                self.known.update(weights)
-        self.stride = min((self._stride(size) for size in self.sizes), default=1)
+            parts = shingles(words)
+            self.items[len(words)].append((item_id, Counter(parts)))
+            codes[len(words)].append(simhashes(hash_bits(parts).sum(axis=0, keepdims=True), len(parts)))
+            self.known.update(parts)
+        self.codes = {size: np.concatenate(c) for size, c in codes.items()}
+        cuts = [BITS * i // (radius + 1) for i in range(radius + 2)]
+        self.blocks = {
+            size: [(np.uint64(low), (code >> np.uint64(low)) % (1 << high - low) == np.arange(1 << high - low)[:, None]) for low, high in zip(cuts, cuts[1:], strict=False)]
+            for size, code in self.codes.items()
+        }
+        self.longest = max(self.items, default=0)
+        self.stride = min((self._stride(size) for size in self.items if size >= SHINGLE_WORDS), default=1)
 
     def _stride(self, size: int) -> int:
         """Looking at every n-th shingle only, a similar window of this size still shows a known one."""
         width = size - SHINGLE_WORDS + 1
-        return 1 if width < 1 else max(1, width // (width - self._enough(size) + 1))
+        return max(1, width // (width - self._enough(size) + 1))
 
     def _enough(self, size: int) -> int:
         """The least number of known shingles in a window that is similar to an item of this size."""
         return math.ceil(self.min_similarity * (size - SHINGLE_WORDS + 1) - 1e-9)
 
-    def _blocks(self, code: int) -> Iterator[tuple[int, int]]:
-        cuts = [BITS * i // (self.radius + 1) for i in range(self.radius + 2)]
-        for i in range(self.radius + 1):
-            yield i, code >> cuts[i] & (1 << cuts[i + 1] - cuts[i]) - 1
-
-    def _windows(self, words: list[str]) -> Iterator[tuple[int, int]]:
-        """Size and start of every window that holds enough known shingles to be similar to an item."""
+    def _near(self, size: int, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places of windows and items of one size that share a block and differ in no more bits than the radius."""
+        for a in range(0, len(codes), WINDOWS_AT_ONCE):
+            part = codes[a : a + WINDOWS_AT_ONCE]
+            meet = np.zeros((len(part), len(self.codes[size])), bool)
+            for low, table in self.blocks[size]:
+                meet |= table[(part >> low) % np.uint64(len(table))]
+            window, item = np.nonzero(meet)
+            near = np.bitwise_count(part[window] ^ self.codes[size][item]) <= self.radius
+            yield from zip((window[near] + a).tolist(), item[near].tolist(), strict=True)
+
+    def _pairs(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Size, start and item of every window that is worth comparing."""
+        for size in (s for s in self.items if s < SHINGLE_WORDS):
+            for start in range(len(words) - size + 1):
+                if (window := tuple(words[start : start + size])) in self.known:
+                    yield from ((size, start, i) for i, (_, weights) in enumerate(self.items[size]) if window in weights)
         spread = zip(*(words[i :: self.stride] for i in range(SHINGLE_WORDS)), strict=False)
-        hits = []
-        if not self.known.isdisjoint(spread):
-            hits = [i for i, s in enumerate(shingles(words)) if s in self.known]
-        before = None
-        for size in self.sizes:
-            if size < SHINGLE_WORDS:
-                yield from ((size, i) for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in self.short[size])
-            elif hits:
-                if before is None:
-                    marks = np.zeros(max(1, len(words) - SHINGLE_WORDS + 1), np.int32)
-                    marks[hits] = 1
-                    before = np.r_[0, np.cumsum(marks)]
-                width = min(size - SHINGLE_WORDS + 1, len(before) - 1)
-                held = before[width:] - before[:-width]
-                yield from ((size, i) for i in np.flatnonzero(held >= self._enough(size)).tolist())
+        if len(words) < SHINGLE_WORDS or self.known.isdisjoint(spread):
+            return
+        parts = shingles(words)
+        known = np.r_[0, np.cumsum([s in self.known for s in parts])]
+        bits = np.zeros((len(parts) + 1, BITS), np.int32)
+        np.cumsum(hash_bits(parts), axis=0, out=bits[1:])
+        for size in (s for s in self.items if s >= SHINGLE_WORDS):
+            width = min(size - SHINGLE_WORDS + 1, len(parts))
+            starts = np.flatnonzero(known[width:] - known[:-width] >= self._enough(size))
+            codes = simhashes(bits[starts + width] - bits[starts], width)
+            yield from ((size, int(starts[w]), i) for w, i in self._near(size, codes))
 
     def find(self, text: str | None) -> list[tuple[int, float, int, int]]:
         """Items in a text: item_id, similarity, first word and end word of the most similar window."""
         words = WORD.findall((text or "").lower())
         best: dict[int, tuple[int, float, int, int]] = {}
-        for size, start in self._windows(words):
-            window = words[start : start + size]
-            weights = Counter(shingles(window))
-            code, seen = simhash(weights), set()
-            for block in self._blocks(code):
-                for item_id, other, its_weights in self.sizes[size].get(block, ()):
-                    if item_id in seen or (code ^ other).bit_count() > self.radius:
-                        continue
-                    seen.add(item_id)
-                    alike = similarity(weights, its_weights)
-                    if alike >= self.min_similarity and (item_id not in best or alike > best[item_id][1]):
-                        best[item_id] = (item_id, alike, start, start + len(window))
+        for a in range(0, max(1, len(words) - self.longest), WORDS_AT_ONCE):
+            piece = words[a : a + WORDS_AT_ONCE + self.longest]
+            for size, start, item in self._pairs(piece):
+                window = piece[start : start + size]
+                item_id, weights = self.items[size][item]
+                alike = similarity(Counter(shingles(window)), weights)
+                if alike >= self.min_similarity and (item_id not in best or alike > best[item_id][1]):
+                    best[item_id] = (item_id, alike, a + start, a + start + len(window))
         return [best[i] for i in sorted(best)]
 
 
