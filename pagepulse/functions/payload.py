@@ -1,10 +1,8 @@
 """Expressions that decode page-create payloads.
 
-Payloads are parsed with the JSON reader in its strict settings: single
-quotes, comments, unquoted names and raw control characters inside strings
-are errors.  A value whose fields have JSON types that do not fit their
-columns fills the corrupt-record column, so a record is valid only when that
-column stays null.
+Payloads are parsed as variants, which keep the JSON type of every value, so a
+number is never taken for text.  The parser rejects single quotes, truncation,
+NaN and raw control characters inside strings.
 """
 
 from __future__ import annotations
@@ -12,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagepulse.schema import PAYLOAD_SCHEMA
-
-STRICT_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowComments": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowUnquotedControlChars": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
+#: Columns read from a payload: path and type.
+PAYLOAD_FIELDS = {
+    "dt": ("meta.dt", "string"),
+    "domain": ("meta.domain", "string"),
+    "uri": ("meta.uri", "string"),
+    "page_id": ("page_id", "bigint"),
+    "page_title": ("page_title", "string"),
+    "user_id": ("performer.user_id", "bigint"),
+    "user_text": ("performer.user_text", "string"),
+    "user_is_bot": ("performer.user_is_bot", "boolean"),
 }
 
 
@@ -31,20 +28,51 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_payload(text: Column) -> Column:
-    """Struct of the payload fields the engine reads, plus the corrupt record."""
-    return F.from_json(text, PAYLOAD_SCHEMA, STRICT_JSON_OPTIONS)
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text)
 
 
-def is_json_value(text: Column) -> Column:
-    """True when the text is one strict JSON value of any kind.
+def parse_value(text: Column) -> Column:
+    """A variant whose first element is the text's JSON value.
 
-    Variant parsing rejects single quotes, truncation and raw control
-    characters inside strings.
+    The parser stops after one value and ignores what follows.  So the text is
+    read as the first element of an array that ends with a mark; only exactly
+    one value leaves the mark in second place (see ``holds_one_value``).
     """
-    return text.isNotNull() & F.try_parse_json(text).isNotNull()
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _mark(text).cast("string"), F.lit("]")))
+
+
+def holds_one_value(parsed: Column, text: Column) -> Column:
+    """True when the text is exactly one strict JSON value."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "bigint") == _mark(text), F.lit(False))
+
+
+def is_json_value(text: Column) -> Column:
+    """True when the text is one strict JSON value of any kind."""
+    return holds_one_value(parse_value(text), text)
 
 
 def looks_like_object(text: Column) -> Column:
-    """True when the trimmed text starts with a brace."""
-    return F.ltrim(text).startswith("{")
+    """True when the text starts with a brace, after JSON white space."""
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def payload_fields(parsed: Column) -> Column:
+    """Struct of the fields that jobs read, null where absent or of another JSON type.
+
+    ``misfit`` tells whether any of them has a value of another type.
+    """
+    fields, misfit = [], F.lit(False)
+    for name, (path, kind) in PAYLOAD_FIELDS.items():
+        found = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{path}", "variant"))
+        fits = found == kind.upper()
+        fields.append(F.when(fits, F.try_variant_get(parsed, f"$[0].{path}", kind)).alias(name))
+        misfit = misfit | F.coalesce(~fits & (found != "VOID"), F.lit(False))
+
+    def there(path: str) -> Column:
+        found = F.try_variant_get(parsed, f"$[0].{path}", "variant")
+        return found.isNotNull() & ~F.is_variant_null(found)
+
+    return F.struct(
+        *fields, misfit.alias("misfit"), there("meta").alias("has_meta"), there("performer").alias("has_performer")
+    )

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from pagepulse.functions.payload import looks_like_object, parse_payload, payload_text
+from pagepulse.functions.payload import holds_one_value, looks_like_object, parse_value, payload_fields, payload_text
 from pagepulse.functions.time import hour_of_day, parse_event_time
-from pagepulse.schema import CORRUPT_COLUMN, EVENT_COLUMNS, EVENT_SCHEMA, FLAT_FIELDS
+from pagepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, FLAT_FIELDS
 
 # Reject codes, in the order the rules are checked.
 REJECT_REASONS = [
@@ -38,36 +37,38 @@ REJECT_REASONS = [
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add ``text`` (the value as a string) and ``j`` (its parsed fields).
+    """Add ``text`` (the value as a string), ``valid`` (it is one JSON value) and ``j`` (fields of an object).
 
-    The parse is produced by a one-row generator: filters on the parsed
-    fields then stay above it instead of being pushed below with the parse
-    inlined into every condition, so each payload is parsed exactly once.
+    Parse and fields are produced by one-row generators: filters on them then
+    stay above instead of being pushed below with the parse inlined into every
+    condition, so each payload is parsed exactly once.
     """
-    text = payload_text(F.col("value"))
-    with_text = records.withColumn("text", text)
-    return with_text.withColumn("j", F.explode(F.array(parse_payload(F.col("text")))))
+    text = F.col("text")
+    parsed = (
+        records.withColumn("text", payload_text(F.col("value")))
+        .withColumn("__parsed", F.explode(F.array(parse_value(text))))
+        .withColumn("valid", holds_one_value(F.col("__parsed"), text))
+    )
+    fields = F.when(F.col("valid") & looks_like_object(text), payload_fields(F.col("__parsed")))
+    return parsed.withColumn("j", F.explode(F.array(fields))).drop("__parsed")
 
 
 def _reason(j: Column, text: Column) -> Column:
-    meta, perf = j["meta"], j["performer"]
-    corrupt = j[CORRUPT_COLUMN]
-    no_fields = meta.isNull() & j["page_id"].isNull() & j["page_title"].isNull() & perf.isNull()
     checks = [
         (text.isNull(), "null_value"),
         (F.trim(text) == "", "empty_value"),
-        (j.isNull() | (corrupt.isNotNull() & no_fields & looks_like_object(text)), "malformed_json"),
-        (corrupt.isNotNull() & no_fields, "not_an_object"),
-        (corrupt.isNotNull(), "field_type_mismatch"),
-        (meta.isNull(), "missing_meta"),
-        (parse_event_time(meta["dt"]).isNull(), "bad_event_time"),
-        (meta["domain"].isNull(), "missing_domain"),
-        (meta["uri"].isNull(), "missing_uri"),
+        (~F.col("valid"), "malformed_json"),
+        (j.isNull(), "not_an_object"),
+        (j["misfit"], "field_type_mismatch"),
+        (~j["has_meta"], "missing_meta"),
+        (parse_event_time(j["dt"]).isNull(), "bad_event_time"),
+        (j["domain"].isNull(), "missing_domain"),
+        (j["uri"].isNull(), "missing_uri"),
         (j["page_id"].isNull(), "missing_page_id"),
         (j["page_title"].isNull(), "missing_page_title"),
-        (perf.isNull(), "missing_performer"),
-        (perf["user_text"].isNull(), "missing_user_text"),
-        (perf["user_is_bot"].isNull(), "missing_user_is_bot"),
+        (~j["has_performer"], "missing_performer"),
+        (j["user_text"].isNull(), "missing_user_text"),
+        (j["user_is_bot"].isNull(), "missing_user_is_bot"),
     ]
     expr = F.lit(None).cast("string")
     for cond, code in reversed(checks):
@@ -83,19 +84,19 @@ def classify_records(records: DataFrame) -> DataFrame:
     """
     decoded = decode_records(records)
     j = F.col("j")
-    date = parse_event_time(j["meta"]["dt"])
+    date = parse_event_time(j["dt"])
     return decoded.select(
         *[c for c in records.columns],
         F.col("text"),
         _reason(j, F.col("text")).alias("reason"),
         date.alias("date"),
-        j["meta"]["domain"].alias("domain"),
+        j["domain"].alias("domain"),
         j["page_id"].alias("page_id"),
         j["page_title"].alias("page_title"),
-        j["meta"]["uri"].alias("url"),
-        F.coalesce(j["performer"]["user_id"], F.lit(0).cast("bigint")).alias("user_id"),
-        j["performer"]["user_is_bot"].alias("user_is_bot"),
-        j["performer"]["user_text"].alias("user_text"),
+        j["uri"].alias("url"),
+        F.coalesce(j["user_id"], F.lit(0).cast("bigint")).alias("user_id"),
+        j["user_is_bot"].alias("user_is_bot"),
+        j["user_text"].alias("user_text"),
         hour_of_day(date).alias("hour_of_day"),
     )
 
@@ -133,27 +134,19 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
     """
     decoded = decode_records(records)
     j = F.col("j")
-    corrupt = j[CORRUPT_COLUMN]
-    no_fields = j["meta"].isNull() & j["page_id"].isNull() & j["page_title"].isNull() & j["performer"].isNull()
-    parsed = F.coalesce(
-        j.isNotNull()
-        & (corrupt.isNull() | ~no_fields)
-        & looks_like_object(F.col("text")),
-        F.lit(False),
-    )
     return decoded.select(
         "partition",
         "offset",
         "timestamp",
-        parsed.alias("parsed"),
-        j["meta"]["dt"].alias("dt"),
-        j["meta"]["domain"].alias("domain"),
-        j["meta"]["uri"].alias("uri"),
+        j.isNotNull().alias("parsed"),
+        j["dt"].alias("dt"),
+        j["domain"].alias("domain"),
+        j["uri"].alias("uri"),
         j["page_id"].alias("page_id"),
         j["page_title"].alias("page_title"),
-        j["performer"]["user_id"].alias("performer_user_id"),
-        j["performer"]["user_text"].alias("performer_user_text"),
-        j["performer"]["user_is_bot"].alias("performer_user_is_bot"),
+        j["user_id"].alias("performer_user_id"),
+        j["user_text"].alias("performer_user_text"),
+        j["user_is_bot"].alias("performer_user_is_bot"),
     )
 
 
@@ -179,40 +172,27 @@ def conform_events(events: DataFrame) -> DataFrame:
     )
 
 
-ARRIVALS_PER_MILLI = 8192
-
+def arrival_seq(events: DataFrame, base: int = 0) -> DataFrame:
+    """Add ``seq``, from ``base`` on, in the order of timestamp, partition and offset; it has gaps.
 
-def arrival_seq(events: DataFrame, base: int, floor_millis: int) -> DataFrame:
-    """Add ``seq``: an arrival position ordering rows by timestamp, partition, offset.
-
-    ``seq = base + (millis(timestamp) - floor_millis) * 8192 + rank`` where
-    ``rank`` orders the rows of one millisecond by timestamp, partition and
-    offset.  Topic timestamps have millisecond precision, so rows sharing one
-    form small groups and the window stays cheap; the scale leaves room for
-    any date before the year 30000.
+    Rows are dealt to sorted ranges and numbered by range and place, so any
+    number of them may share one timestamp.
     """
-    milli = F.unix_millis("timestamp")
-    same_ms = Window.partitionBy(milli).orderBy("timestamp", "partition", "offset")
-    rank = F.row_number().over(same_ms) - 1
-    return events.withColumn(
-        "seq",
-        F.lit(base) + (milli - F.lit(floor_millis)) * F.lit(ARRIVALS_PER_MILLI) + rank,
-    )
+    arrival = ("timestamp", "partition", "offset")
+    in_order = events.repartitionByRange(*arrival).sortWithinPartitions(*arrival)
+    return in_order.withColumn("seq", F.lit(base) + F.monotonically_increasing_id())
 
 
 def append_events(history: DataFrame, records: DataFrame) -> DataFrame:
     """The event history plus the accepted topic records, as a bag.
 
     Nothing is deduplicated.  Topic rows get ``seq`` values after every
-    history row, in (timestamp, partition, offset) order.  The two bounds are
-    single scalars computed by Spark.
+    history row, in (timestamp, partition, offset) order.
     """
     new = accepted_events(records)
     top = history.agg(F.max("seq")).first()[0]
-    floor = records.agg(F.min(F.unix_millis("timestamp"))).first()[0]
     base = (top if top is not None else -1) + 1
-    floor = floor if floor is not None else 0
-    topic = arrival_seq(new, base, floor).select(
+    topic = arrival_seq(new, base).select(
         F.lit("topic").alias("source"), *EVENT_COLUMNS
     )
     hist = conform_events(history).select(F.lit("history").alias("source"), *EVENT_COLUMNS)

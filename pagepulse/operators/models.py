@@ -4,7 +4,7 @@
   bot from its activity alone (volume, spread over domains and hours, title
   shapes, pace), with a gradient-boosted tree model from Spark ML.
 * ``hourly_volume_forecast`` predicts the next day's creations per domain and
-  hour as the mean of the same hour over the last week of history.
+  hour as the mean of the same hour over all days of the history.
 """
 
 from __future__ import annotations
@@ -104,23 +104,20 @@ def bot_account_classifier(events: DataFrame, holdout_modulus: int = 5) -> DataF
     )
 
 
-def hourly_volume_forecast(events: DataFrame, days: int = 7) -> DataFrame:
+def hourly_volume_forecast(events: DataFrame) -> DataFrame:
     """Next day's expected creations per domain and UTC hour.
 
-    The forecast for an hour is the mean count of that hour of day over the
-    last ``days`` days of history, missing hours counting as zero.  The next
-    day is the one after the history's last event.
+    The forecast for an hour is the mean count of that hour of day over all days
+    of the history, from its first to its last; hours without events count as
+    zero.  The next day is the one after the history's last event.
     """
-    last_day = events.agg(F.max(F.to_date("date"))).first()[0]
+    first_day, last_day = events.agg(F.min(F.to_date("date")), F.max(F.to_date("date"))).first()
     if last_day is None:
         return events.sparkSession.createDataFrame([], "domain string, hour_start timestamp, forecast double")
-    first_day = last_day - dt.timedelta(days=days - 1)
-    recent = events.filter(F.col("date") >= F.lit(dt.datetime.combine(first_day, dt.time())))
-    counts = recent.groupBy("domain", F.hour("date").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    next_day = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    grid = recent.select("domain").distinct().select(
+    days = (last_day - first_day).days + 1
+    counts = events.groupBy("domain", F.hour("date").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    next_day = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    grid = counts.select("domain").distinct().select(
         "domain", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     )
     return grid.join(counts, ["domain", "hour"], "left").select(

@@ -1,20 +1,21 @@
 """The batch ingest job: topic records into the fact, rejects and lookup tables.
 
-Layout under the job's root folder, every table partitioned by ``batch_id``:
+Layout under the job's root folder, every table partitioned by ``writer`` and
+``batch_id``:
 
-* ``events``       accepted rows: partition, offset, timestamp, seq and the
-                   nine event columns;
+* ``events``       accepted rows: partition, offset, timestamp and the nine
+                   event columns; the first three give the arrival order;
 * ``rejects``      rejected records: partition, offset, value, reason;
 * ``domain_pages`` ``(domain, url)`` rows of the batch;
 * ``page_ids``     ``(page_id, url)`` rows of the batch;
-* ``user_pages``   resolved ``(user_id, user_text, url, date, seq)`` rows;
-* ``offsets``      the highest offset ingested per topic partition.
-
-A batch first drops records at or below the committed offsets, so rerunning
-the same input writes nothing.  The batch number is one more than the number
-of committed offset batches, and the offsets are written last: a batch that
-failed part-way is redone under the same number and overwrites its own
-partitions.  Lookups are resolved on read (distinct sets, latest name per
+* ``user_pages``   resolved ``(user_id, user_text, url, date)`` rows;
+* ``offsets``      the lowest and highest offset of the batch per topic partition.
+
+A batch first drops records that are stored already, whatever their order of
+arrival, so rerunning the same input writes nothing.  Only stored batches whose
+offsets overlap the new ones are read for that.  The offsets are written last:
+a batch that failed part-way is redone under the same number and overwrites its
+own partitions.  Lookups are resolved on read (distinct sets, latest name per
 key), so batch partitions never need rewriting.
 """
 
@@ -30,51 +31,53 @@ from pagepulse.schema import EVENT_SCHEMA, FLAT_FIELDS
 from pagepulse.sources import store
 
 OFFSETS_SCHEMA = T.StructType(
-    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("lowest", T.LongType()),
+        T.StructField("highest", T.LongType()),
+    ]
 )
 
 
-def committed_offsets(spark: SparkSession, root: str) -> DataFrame:
-    """Highest ingested offset per topic partition (one row per partition)."""
-    batches = store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA)
-    return batches.groupBy("partition").agg(F.max("offset").alias("committed"))
-
-
 def next_batch_id(spark: SparkSession, root: str) -> int:
     batches = store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA)
-    last = batches.agg(F.max("batch_id")).first()[0]
+    last = batches.filter(F.col("writer") == store.BATCH_WRITER).agg(F.max("batch_id")).first()[0]
     return 0 if last is None else int(last) + 1
 
 
-def new_records(records: DataFrame, committed: DataFrame) -> DataFrame:
-    """Records above their partition's committed offset.
-
-    The committed table has one row per topic partition, a size fixed by the
-    topic's configuration, so it is broadcast.
-    """
-    return (
-        records.join(F.broadcast(committed), "partition", "left")
-        .filter(F.col("committed").isNull() | (F.col("offset") > F.col("committed")))
-        .drop("committed")
+def new_records(records: DataFrame, root: str) -> DataFrame:
+    """Records whose (partition, offset) no finished batch has stored."""
+    spark = records.sparkSession
+    spans = records.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    overlapping = (
+        store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA)
+        .join(spans, "partition")
+        .filter((F.col("lowest") <= F.col("high")) & (F.col("highest") >= F.col("low")))
+        .select("writer", "batch_id")
+        .distinct()
     )
+    place = ("partition", "offset", "writer", "batch_id")
+    stored = read_facts(spark, root).select(*place).unionByName(read_rejects(spark, root).select(*place))
+    seen = stored.join(overlapping, ["writer", "batch_id"], "left_semi")
+    return records.join(seen, ["partition", "offset"], "left_anti").select(*records.columns)
 
 
-def write_ingest_batch(classified: DataFrame, root: str, batch_id: int) -> None:
+def write_ingest_batch(classified: DataFrame, root: str, batch_id: int, writer: str = store.BATCH_WRITER) -> None:
     """Write one classified batch to every table of the layout."""
+
+    def write(rows: DataFrame, name: str) -> None:
+        store.write_batch(rows, f"{root}/{name}", batch_id, writer)
+
     accepted = classified.filter(F.col("reason").isNull())
-    facts = ingest.arrival_seq(
-        accepted.select("partition", "offset", "timestamp", *FLAT_FIELDS), 0, 0
-    )
-    store.write_batch(facts, f"{root}/events", batch_id)
-    rejects = classified.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("text").alias("value"), "reason"
-    )
-    store.write_batch(rejects, f"{root}/rejects", batch_id)
-    store.write_batch(lookups.domain_pages(accepted), f"{root}/domain_pages", batch_id)
-    store.write_batch(lookups.page_ids(accepted), f"{root}/page_ids", batch_id)
-    store.write_batch(latest_by_arrival(facts), f"{root}/user_pages", batch_id)
-    offsets = classified.groupBy("partition").agg(F.max("offset").alias("offset"))
-    store.write_batch(offsets, f"{root}/offsets", batch_id)
+    facts = accepted.select("partition", "offset", "timestamp", *FLAT_FIELDS)
+    write(facts, "events")
+    rejects = classified.filter(F.col("reason").isNotNull())
+    write(rejects.select("partition", "offset", F.col("text").alias("value"), "reason"), "rejects")
+    write(lookups.domain_pages(accepted), "domain_pages")
+    write(lookups.page_ids(accepted), "page_ids")
+    write(latest_by_arrival(facts), "user_pages")
+    offsets = classified.groupBy("partition").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
+    write(offsets, "offsets")
 
 
 def ingest_topic_batch(records: DataFrame, root: str) -> int | None:
@@ -85,8 +88,7 @@ def ingest_topic_batch(records: DataFrame, root: str) -> int | None:
     feeds every table write.
     """
     spark = records.sparkSession
-    fresh = new_records(records, committed_offsets(spark, root))
-    classified = ingest.classify_records(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ingest.classify_records(new_records(records, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if classified.isEmpty():
             return None
@@ -104,7 +106,6 @@ FACT_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
     ]
     + [f for f in EVENT_SCHEMA.fields if f.name in FLAT_FIELDS]
-    + [T.StructField("seq", T.LongType())]
 )
 
 REJECT_SCHEMA = T.StructType(
@@ -125,7 +126,6 @@ USER_PAGE_ROW_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
-        T.StructField("seq", T.LongType()),
     ]
 )
 
@@ -160,7 +160,7 @@ def latest_by_arrival(rows: DataFrame) -> DataFrame:
     Applying it again to its own output gives the same rows, so per-batch
     results can be merged by resolving their union.
     """
-    last = F.max(F.struct("timestamp", "partition", "offset", "user_text", "seq")).alias("last")
+    last = F.max(F.struct("timestamp", "partition", "offset", "user_text")).alias("last")
     return rows.groupBy("user_id", "date", "url").agg(last).select(
         "user_id",
         F.col("last.user_text").alias("user_text"),
@@ -169,11 +169,10 @@ def latest_by_arrival(rows: DataFrame) -> DataFrame:
         F.col("last.timestamp").alias("timestamp"),
         F.col("last.partition").alias("partition"),
         F.col("last.offset").alias("offset"),
-        F.col("last.seq").alias("seq"),
     )
 
 
 def read_user_pages(spark: SparkSession, root: str) -> DataFrame:
     """The resolved user pages: one row per key, the last arrival's name."""
     rows = store.read_batches(spark, f"{root}/user_pages", USER_PAGE_ROW_SCHEMA)
-    return latest_by_arrival(rows.drop("batch_id")).select("user_id", "user_text", "url", "date")
+    return latest_by_arrival(rows).select("user_id", "user_text", "url", "date")

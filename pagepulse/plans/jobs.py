@@ -16,11 +16,10 @@ from pagepulse.operators import aggregates, analytics, graph, ingest, lookups, m
 from pagepulse.plans import export, ingest_job, maintenance, refresh
 from pagepulse.plans import requests as requests_plan
 from pagepulse.schema import FLAT_FIELDS
-from pagepulse.session import new_work_dir
+from pagepulse.session import new_work_dir, stored
 from pagepulse.sources import feed, sinks
 from pagepulse.sources.tables import read_events, read_user_pages, scan_table
 
-ANSWER_SCHEMA = "request_id bigint, type string, result string, error string"
 
 # Default parameters of the parameterised jobs.
 DEFAULT_AS_OF = "2026-03-09 03:30:00"
@@ -95,11 +94,11 @@ def run_retain_recent(spark, folder, as_of=DEFAULT_AS_OF):
 
 
 def run_upsert_domain_pages(spark, folder):
-    return lookups.domain_pages(read_events(spark, folder))
+    return maintenance.upsert_set(read_events(spark, folder), ["domain", "url"], new_work_dir(spark, "domain-pages"))
 
 
 def run_upsert_page_ids(spark, folder):
-    return lookups.page_ids(read_events(spark, folder))
+    return maintenance.upsert_set(read_events(spark, folder), ["page_id", "url"], new_work_dir(spark, "page-ids"))
 
 
 def run_distinct_page_ids(spark, folder):
@@ -310,12 +309,11 @@ def run_backfill_top_user_snapshots(spark, folder):
 
 
 def run_answer_requests(spark, folder):
-    out = new_work_dir(spark, "answers")
-    answers = requests_plan.answer_requests(
-        scan_table(spark, folder, "query_requests"), read_events(spark, folder)
+    answers = stored(
+        requests_plan.answer_requests(scan_table(spark, folder, "query_requests"), read_events(spark, folder)), "answers"
     )
-    sinks.write_json(answers, out)
-    return spark.read.schema(ANSWER_SCHEMA).json(out)
+    sinks.write_json(answers, new_work_dir(spark, "answers-json"))
+    return answers
 
 
 def run_export_json(spark, folder):

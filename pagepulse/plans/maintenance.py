@@ -24,13 +24,13 @@ def upsert_user_pages(stored: DataFrame, events: DataFrame, root: str) -> DataFr
     return stored.sparkSession.read.parquet(path)
 
 
-def upsert_set(existing: DataFrame | None, events: DataFrame, columns: list[str], root: str) -> DataFrame:
-    """Merge the distinct ``columns`` of new events into a stored set.
+def upsert_set(events: DataFrame, columns: list[str], root: str) -> DataFrame:
+    """Merge the distinct ``columns`` of events into the set stored at ``root``.
 
     The union is deduplicated as a whole, so applying the same events twice
     leaves the same set.
     """
     new = events.select(*columns)
-    merged = new if existing is None else existing.select(*columns).unionByName(new)
-    path = store.write_new_version(merged.distinct(), root)
-    return events.sparkSession.read.parquet(path)
+    merged = store.read_current(events.sparkSession, root, new.schema).unionByName(new).distinct()
+    store.write_new_version(merged, root)
+    return store.read_current(events.sparkSession, root, new.schema)

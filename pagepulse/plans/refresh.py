@@ -53,11 +53,10 @@ def refresh_hourly_reports(events: DataFrame, as_of, root: str) -> DataFrame:
     """Store one refresh and return its rows, read back from the tables."""
     store_refresh(events, as_of, root)
     spark = events.sparkSession
-    first = hours_before(as_of, reports.REFRESH_SPAN + reports.WINDOW_HOURS)
     parts = []
     for name in REPORT_SCHEMAS:
         stored = read_report(spark, root, name).filter(
-            (F.col("time_start") >= first) & (F.col("time_end") <= hours_before(as_of, 1))
+            F.col("time_end").between(hours_before(as_of, reports.REFRESH_SPAN), hours_before(as_of, 1))
         )
         parts.append(as_json_rows(name, stored))
     out = parts[0]

@@ -104,39 +104,6 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
-# The part of a page-create payload the engine reads; other fields are ignored.
-# The corrupt-record column receives the raw text when any field fails to
-# parse or has a JSON type that does not fit its column.
-CORRUPT_COLUMN = "_corrupt_record"
-
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "meta",
-            T.StructType(
-                [
-                    T.StructField("dt", T.StringType()),
-                    T.StructField("domain", T.StringType()),
-                    T.StructField("uri", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("page_title", T.StringType()),
-        T.StructField(
-            "performer",
-            T.StructType(
-                [
-                    T.StructField("user_id", T.LongType()),
-                    T.StructField("user_text", T.StringType()),
-                    T.StructField("user_is_bot", T.BooleanType()),
-                ]
-            ),
-        ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
-
 # Report snapshot statistics.
 DOMAIN_MAP_TYPE = T.MapType(T.StringType(), T.LongType())
 

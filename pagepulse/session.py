@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
+    """Pin the session time zone to UTC and return the session.
+
+    Payloads may repeat a key, as JSON allows; the last one counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -25,7 +25,7 @@ def _field_values(lines: Column, field: str) -> Column:
 
 def frame_lines(frame: Column) -> Column:
     """The frame's lines, split on LF, each without a trailing CR."""
-    return F.transform(F.split(frame, "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.transform(F.split(frame, "\n"), lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:

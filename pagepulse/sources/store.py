@@ -9,8 +9,8 @@ rewrites are idempotent:
 * versioned tables, where every merge writes a complete new version folder
   and readers take the newest version whose write committed, so a reader never
   sees a half-written table and the input of a merge is never overwritten;
-* batch-partitioned tables, where a micro-batch overwrites its own
-  ``batch_id`` partition, so a replayed batch leaves the table unchanged, and
+* batch-partitioned tables, where a batch overwrites its own partition, named
+  by its writer and number, so a replayed batch leaves the table unchanged, and
   keys are resolved on read.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 SLOT_COLUMN = "slot"
 VERSION_PREFIX = "version="
+BATCH_WRITER = "batch"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -110,22 +111,25 @@ def write_new_version(rows: DataFrame, root: str) -> str:
 # ---------------------------------------------------------------- batch partitions
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Overwrite the ``batch_id`` partition of a batch-partitioned table."""
+def write_batch(rows: DataFrame, root: str, batch_id: int, writer: str = BATCH_WRITER) -> None:
+    """Overwrite one writer's ``batch_id`` partition of a batch-partitioned table.
+
+    Writers number their batches on their own, so each has partitions of its own.
+    """
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("writer", "batch_id")
         .parquet(root)
     )
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batch partitions of a table, with their ``batch_id``."""
+    """All batch partitions of a table, with their ``writer`` and ``batch_id``."""
     full = T.StructType(
-        [f for f in schema.fields if f.name != "batch_id"]
-        + [T.StructField("batch_id", T.LongType())]
+        [f for f in schema.fields if f.name not in ("writer", "batch_id")]
+        + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]
     )
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)

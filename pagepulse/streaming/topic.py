@@ -6,7 +6,7 @@ Sources are any streaming DataFrame of topic-shaped records (``value``,
 the batch ingest's, applied per micro-batch or as stateless projections.
 
 * Ingest fans each micro-batch out to the fact, rejects and lookup tables
-  with ``foreachBatch``.  Every table is partitioned by the micro-batch id and
+  with ``foreachBatch``.  Every table is partitioned by query and micro-batch and
   a batch overwrites its own partition, so a replayed batch changes nothing;
   the checkpoint makes a restart resume after the last committed batch.
 * Report streams aggregate by event time with a one-hour watermark in append
@@ -66,6 +66,11 @@ def _run(writer, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     return writer.start()
 
 
+def query_name(batch: DataFrame) -> str:
+    """The id that a query keeps in its checkpoint, from inside its ``foreachBatch``."""
+    return "stream-" + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -90,13 +95,13 @@ def stream_ingest_topic(records: DataFrame, root: str, checkpoint: str, trigger_
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ingest_job.write_ingest_batch(batch, root, batch_id)
+            ingest_job.write_ingest_batch(batch, root, batch_id, query_name(batch))
             counts = batch.agg(
                 F.count(F.lit(1)).alias("records"),
                 F.count_if(F.col("reason").isNull()).alias("accepted"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             )
-            store.write_batch(counts, f"{root}/counts", batch_id)
+            store.write_batch(counts, f"{root}/counts", batch_id, query_name(batch))
         finally:
             batch.unpersist()
 
@@ -130,11 +135,12 @@ def stream_feed_capture(frames: DataFrame, root: str, checkpoint: str, trigger_o
     kept = feed.capture_feed_to_topic(frames)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, f"{root}/captured", batch_id)
+        writer = query_name(batch)
+        store.write_batch(batch, f"{root}/captured", batch_id, writer)
         stored = store.read_batches(batch.sparkSession, f"{root}/captured", CAPTURED_SCHEMA).filter(
-            F.col("batch_id") == batch_id
+            (F.col("batch_id") == batch_id) & (F.col("writer") == writer)
         )
-        store.write_batch(sinks.topic_rows(stored), f"{root}/topic", batch_id)
+        store.write_batch(sinks.topic_rows(stored), f"{root}/topic", batch_id, writer)
 
     return _run(kept.writeStream.foreachBatch(write), checkpoint, trigger_once)
 
@@ -149,7 +155,7 @@ CAPTURED_SCHEMA = T.StructType(
 
 
 def captured_frames(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/captured", CAPTURED_SCHEMA).drop("batch_id")
+    return store.read_batches(spark, f"{root}/captured", CAPTURED_SCHEMA).drop("writer", "batch_id")
 
 
 # ---------------------------------------------------------------- report streams
@@ -192,7 +198,7 @@ def stream_hourly_domains(records: DataFrame, root: str, checkpoint: str, trigge
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store.write_batch(batch, f"{root}/hourly", batch_id)
+            store.write_batch(batch, f"{root}/hourly", batch_id, query_name(batch))
             packed = batch.groupBy("time_start", "time_end").agg(
                 F.map_from_entries(F.collect_list(F.struct("domain", "count"))).cast(DOMAIN_MAP_TYPE).alias("statistics")
             )
@@ -204,7 +210,7 @@ def stream_hourly_domains(records: DataFrame, root: str, checkpoint: str, trigge
 
 
 def hourly_rows(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/hourly", HOURLY_SCHEMA).drop("batch_id")
+    return store.read_batches(spark, f"{root}/hourly", HOURLY_SCHEMA).drop("writer", "batch_id")
 
 
 def stream_bot_domains(records: DataFrame, root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:

@@ -53,7 +53,7 @@ def test_bot_and_top_user_streams_equal_batch(spark, scratch):
     root = os.path.join(scratch, "out")
     topic.stream_bot_domains(topic.read_topic_stream(spark, src + "/*"), root, root + "/ck2").awaitTermination()
     topic.stream_top_users(topic.read_topic_stream(spark, src + "/*"), root, root + "/ck3").awaitTermination()
-    events = ingest.arrival_seq(ingest.accepted_events(records), 0, 0)
+    events = ingest.arrival_seq(ingest.accepted_events(records))
     bots = reports.sliding_bot_snapshots(events).filter(F.size("statistics") > 0)
     assert same_bag(spark_rows(store.read_snapshots(spark, root + "/a2", A2_SCHEMA)), spark_rows(bots))
     tops = reports.sliding_top_user_snapshots(events)
