@@ -94,7 +94,10 @@ def bot_account_classifier(events: DataFrame, holdout_modulus: int = 5) -> DataF
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7),
+            # Most accounts have one row, so deeper trees learn their noise.
+            GBTClassifier(
+                labelCol="label", featuresCol="features", maxIter=15, maxDepth=2, minInstancesPerNode=50, seed=7
+            ),
         ]
     )
     model = pipeline.fit(train)
