@@ -39,6 +39,7 @@ from pagepulse.functions.time import (
     utc_literal,
 )
 from pagepulse.schema import BOT_STAT_TYPE, DOMAIN_MAP_TYPE, TOP_USER_TYPE
+from pagepulse.session import stored
 
 TOP_K = 20
 WINDOW_HOURS = 6
@@ -248,7 +249,7 @@ def sliding_top_user_snapshots(
 ) -> DataFrame:
     """Top-``k`` name snapshots for every window start holding at least one row.
 
-    Ranking uses counts only; titles are fetched for the winners alone.
+    Ranking uses counts only and is stored; titles are fetched for the winners alone.
     ``starts`` (a ``time_start`` column) limits the windows built.
     """
     partials = hourly_user_partials(events)
@@ -264,7 +265,7 @@ def sliding_top_user_snapshots(
                 F.min_by("first_id", "first_seq").alias("first_id"),
             )
         )
-    ranked = _rank_users(_only(per_window, starts), k)
+    ranked = stored(_rank_users(_only(per_window, starts), k), "ranking")
     titles = _winner_titles(events, ranked.select("s", "user_text"), hours)
     packed = _pack_ranked(ranked, titles)
     return packed.select(

@@ -1,6 +1,8 @@
 """Report snapshots on a small hand-made event table with edge cases."""
 
 import datetime as dt
+import json
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -115,8 +117,6 @@ def test_requests_match_single_queries(spark, events):
         ],
         "request_id bigint, received_at timestamp, type string, user_id bigint, domain string, page_id bigint, start_date string, end_date string",
     )
-    import json
-
     out = {r.request_id: r for r in requests_plan.answer_requests(reqs, events).collect()}
     a1 = json.loads(out[1].result)
     assert [x["time_start"] for x in a1][0] == "2022-06-10 20:00:00"
@@ -131,3 +131,34 @@ def test_requests_match_single_queries(spark, events):
         assert out[bad].result is None and out[bad].error
     assert [x["domain"] for x in json.loads(out[11].result)] == ["de.example.org", "en.example.org", "uk.example.org"]
     assert json.loads(out[12].result) == [] and out[12].error is None
+
+
+def test_time_ranges_count_the_pages_between_their_bounds(spark, events):
+    """Bounds on, just before and just after events, whole days, and far outside the history."""
+    bounds = [T(1, 1, 2), T(2022, 6, 10), T(2022, 6, 10, 3, 10), T(2022, 6, 10, 20), T(2022, 6, 10, 20, 30, 1)]
+    bounds += [T(2022, 6, 11), T(2022, 6, 11, 2), T(2022, 6, 11, 3, 0, 1), T(2022, 6, 12), T(9999, 12, 30)]
+    pairs = [(lo, hi) for lo in bounds for hi in bounds] + [(bounds[1], bounds[5])]
+    reqs = spark.createDataFrame(
+        [(i, None, "all_created_pages", None, None, None, lo.isoformat(" "), hi.isoformat(" ")) for i, (lo, hi) in enumerate(pairs)],
+        "request_id bigint, received_at timestamp, type string, user_id bigint, domain string, page_id bigint, start_date string, end_date string",
+    )
+    names = {(uid, date, dom, title): name for _, date, dom, _, title, uid, _, name in ROWS}
+    got = {r.request_id: json.loads(r.result) for r in requests_plan.answer_requests(reqs, events).collect()}
+    for i, (lo, hi) in enumerate(pairs):
+        plain = Counter((key[0], name) for key, name in names.items() if lo <= key[1] <= hi)
+        assert [(x["user_id"], x["user_text"], x["count"]) for x in got[i]] == [(*k, n) for k, n in sorted(plain.items())]
+    assert {r.result for r in requests_plan.answer_requests(reqs, events.limit(0)).collect()} == {"[]"}
+
+
+def test_hourly_packs_match_plain_counts(events):
+    hours = defaultdict(list)
+    for row in ROWS:
+        hours[row[1].replace(minute=0, second=0)].append(row)
+    bots = {r.time_start: [tuple(x) for x in r.statistics] for r in reports.pack_bot_stats(events).collect()}
+    users = {r.time_start: [tuple(x) for x in r.statistics] for r in reports.pack_top_users(events, k=2).collect()}
+    assert bots.keys() == users.keys() == hours.keys()
+    for hour, rows in hours.items():
+        assert bots[hour] == sorted(Counter(f"{r[2]}.example.org" for r in rows if r[6]).items())
+        ranked = sorted(Counter(r[7] for r in rows).items(), key=lambda x: (-x[1], x[0]))[:2]
+        mine = {name: [r for r in rows if r[7] == name] for name, _ in ranked}
+        assert users[hour] == [(name, mine[name][0][5], n, [r[4] for r in mine[name]]) for name, n in ranked]
