@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
+# ISO 8601 with an optional fraction and either Z or an offset of up to 18 hours.
+ZONED_TIME_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+    r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)\z"
+)
+
 # Parameter text for range bounds, in UTC.
 BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BOUND_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -27,6 +33,15 @@ def parse_event_time(text: Column) -> Column:
     )
 
 
+def parse_zoned_time(text: Column) -> Column:
+    """UTC timestamp, in whole seconds, of ISO 8601 text with a fraction or a zone offset, else null."""
+    local = parse_event_time(F.concat(F.substring(text, 1, 19), F.lit("Z")))
+    offset = F.regexp_extract(text, r"([+-][0-9]{2}:[0-9]{2})\z", 1)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    east = F.when(offset == "", 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(text.rlike(ZONED_TIME_PATTERN), F.timestamp_seconds(F.unix_seconds(local) - east * 60))
+
+
 def parse_bound(text: Column) -> Column:
     """UTC timestamp named by exact ``yyyy-MM-dd HH:mm:ss`` text, else null."""
     return F.when(

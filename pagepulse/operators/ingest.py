@@ -10,6 +10,8 @@ code of the first rule it breaks, so accepted plus rejected is the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     return parsed.withColumn("j", F.explode(F.array(fields))).drop("__parsed")
 
 
-def _reason(j: Column, text: Column) -> Column:
+def _reason(j: Column, text: Column, date: Column) -> Column:
     checks = [
         (text.isNull(), "null_value"),
         (F.trim(text) == "", "empty_value"),
@@ -61,7 +63,7 @@ def _reason(j: Column, text: Column) -> Column:
         (j.isNull(), "not_an_object"),
         (j["misfit"], "field_type_mismatch"),
         (~j["has_meta"], "missing_meta"),
-        (parse_event_time(j["dt"]).isNull(), "bad_event_time"),
+        (date.isNull(), "bad_event_time"),
         (j["domain"].isNull(), "missing_domain"),
         (j["uri"].isNull(), "missing_uri"),
         (j["page_id"].isNull(), "missing_page_id"),
@@ -76,19 +78,20 @@ def _reason(j: Column, text: Column) -> Column:
     return expr
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, parse_time: Callable[[Column], Column] = parse_event_time) -> DataFrame:
     """Topic records with their flat event fields and a ``reason`` column.
 
     ``reason`` is null for accepted records.  The record's own columns
     (``value``, ``partition``, ``offset``, ``timestamp``) are kept.
+    ``parse_time`` reads ``meta.dt`` and gives null for text it refuses.
     """
     decoded = decode_records(records)
     j = F.col("j")
-    date = parse_event_time(j["dt"])
+    date = parse_time(j["dt"])
     return decoded.select(
         *[c for c in records.columns],
         F.col("text"),
-        _reason(j, F.col("text")).alias("reason"),
+        _reason(j, F.col("text"), date).alias("reason"),
         date.alias("date"),
         j["domain"].alias("domain"),
         j["page_id"].alias("page_id"),

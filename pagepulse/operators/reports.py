@@ -159,6 +159,30 @@ def pack_domain_map(events: DataFrame) -> DataFrame:
     ).select("time_start", shift_hours(F.col("time_start"), 1).alias("time_end"), "statistics")
 
 
+def hourly_report_growth(accepted: DataFrame, delay_hours: int = 1) -> DataFrame:
+    """Per hour and domain: rows there when the hour's report was published, and rows in the end.
+
+    A report is published ``delay_hours`` after its hour ends and counts the
+    events that had arrived (``timestamp``) before that moment.
+    """
+    due = shift_hours(F.col("h"), 1 + delay_hours)
+    return (
+        with_hour(accepted)
+        .groupBy(F.col("h").alias("time_start"), "domain")
+        .agg(F.count_if(F.col("timestamp") < due).alias("published"), F.count(F.lit(1)).alias("final"))
+        .select("time_start", shift_hours(F.col("time_start"), 1).alias("time_end"), "domain", "published", "final")
+    )
+
+
+def pack_counts(counts: DataFrame, count: str) -> DataFrame:
+    """One domain map per hour from rows of counts; domains that count 0 are left out."""
+    return (
+        counts.filter(F.col(count) > 0)
+        .groupBy("time_start", "time_end")
+        .agg(F.map_from_entries(F.collect_list(F.struct("domain", count))).cast(DOMAIN_MAP_TYPE).alias("statistics"))
+    )
+
+
 def _bot_list(bots: Column, domain: Column) -> Column:
     entry = F.when(bots > 0, F.struct(domain.alias("domain"), bots.alias("created_by_bots")))
     return F.sort_array(F.collect_list(entry)).cast(T.ArrayType(BOT_STAT_TYPE))

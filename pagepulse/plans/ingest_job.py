@@ -1,11 +1,11 @@
-"""The batch ingest job: topic records into the fact, rejects and lookup tables.
+"""The ingest jobs: topic records and feed archives into the fact, rejects and lookup tables.
 
 Layout under the job's root folder, every table partitioned by ``writer`` and
 ``batch_id``:
 
 * ``events``       accepted rows: partition, offset, timestamp and the nine
                    event columns; the first three give the arrival order;
-* ``rejects``      rejected records: partition, offset, value, reason;
+* ``rejects``      rejected records: partition, offset, timestamp, value, reason;
 * ``domain_pages`` ``(domain, url)`` rows of the batch;
 * ``page_ids``     ``(page_id, url)`` rows of the batch;
 * ``user_pages``   resolved ``(user_id, user_text, url, date)`` rows;
@@ -16,19 +16,25 @@ arrival, so rerunning the same input writes nothing.  Only stored batches whose
 offsets overlap the new ones are read for that.  The offsets are written last:
 a batch that failed part-way is redone under the same number and overwrites its
 own partitions.  Lookups are resolved on read (distinct sets, latest name per
-key), so batch partitions never need rewriting.
+key), so batch partitions never need rewriting.  In the same way a rejected
+record that a later recovery stored as an event is left out of the rejects.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagepulse.functions.time import parse_zoned_time
 from pagepulse.operators import ingest, lookups
 from pagepulse.schema import EVENT_SCHEMA, FLAT_FIELDS
-from pagepulse.sources import store
+from pagepulse.sources import feed, store
+
+RECOVERY_WRITER = "recovery"
 
 OFFSETS_SCHEMA = T.StructType(
     [
@@ -39,9 +45,13 @@ OFFSETS_SCHEMA = T.StructType(
 )
 
 
-def next_batch_id(spark: SparkSession, root: str) -> int:
-    batches = store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA)
-    last = batches.filter(F.col("writer") == store.BATCH_WRITER).agg(F.max("batch_id")).first()[0]
+def finished_batches(spark: SparkSession, root: str) -> DataFrame:
+    """``writer, batch_id`` of every batch whose tables are all written."""
+    return store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA).select("writer", "batch_id").distinct()
+
+
+def next_batch_id(spark: SparkSession, root: str, writer: str = store.BATCH_WRITER) -> int:
+    last = finished_batches(spark, root).filter(F.col("writer") == writer).agg(F.max("batch_id")).first()[0]
     return 0 if last is None else int(last) + 1
 
 
@@ -72,7 +82,7 @@ def write_ingest_batch(classified: DataFrame, root: str, batch_id: int, writer:
     facts = accepted.select("partition", "offset", "timestamp", *FLAT_FIELDS)
     write(facts, "events")
     rejects = classified.filter(F.col("reason").isNotNull())
-    write(rejects.select("partition", "offset", F.col("text").alias("value"), "reason"), "rejects")
+    write(rejects.select("partition", "offset", "timestamp", F.col("text").alias("value"), "reason"), "rejects")
     write(lookups.domain_pages(accepted), "domain_pages")
     write(lookups.page_ids(accepted), "page_ids")
     write(latest_by_arrival(facts), "user_pages")
@@ -87,18 +97,59 @@ def ingest_topic_batch(records: DataFrame, root: str) -> int | None:
     (memory and disk, recomputed from its lineage if an executor is lost) and
     feeds every table write.
     """
-    spark = records.sparkSession
-    classified = ingest.classify_records(new_records(records, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _write_next_batch(ingest.classify_records(new_records(records, root)), root, store.BATCH_WRITER)
+
+
+def _write_next_batch(classified: DataFrame, root: str, writer: str) -> int | None:
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if classified.isEmpty():
             return None
-        batch_id = next_batch_id(spark, root)
-        write_ingest_batch(classified, root, batch_id)
+        batch_id = next_batch_id(classified.sparkSession, root, writer)
+        write_ingest_batch(classified, root, batch_id, writer)
         return batch_id
     finally:
         classified.unpersist()
 
 
+def recover_rejected_events(spark: SparkSession, root: str) -> int | None:
+    """Store rejected records whose only fault is a fraction or zone offset in their event time.
+
+    They become events of a recovery batch and leave the rejects.  Returns the
+    batch id, or None when nothing can be recovered, as in a rerun.
+    """
+    untimely = read_rejects(spark, root).filter(F.col("reason") == "bad_event_time")
+    again = ingest.classify_records(untimely.select("partition", "offset", "timestamp", "value"), parse_zoned_time)
+    return _write_next_batch(again.filter(F.col("reason").isNull()), root, RECOVERY_WRITER)
+
+
+def archive_writer(path: str) -> str:
+    """The name under which the events of the archive at ``path`` are stored."""
+    return "archive-" + hashlib.sha256(path.encode()).hexdigest()[:16]
+
+
+def import_feed_archive(spark: SparkSession, path: str, root: str) -> None:
+    """Load raw feed capture files into the tables; data that is not JSON is dropped.
+
+    Importing the same path again replaces its rows.  Archived events have no
+    place in the topic (null partition, offset and timestamp): a name that the
+    topic gives to the same page wins, and among archived ones the greatest.
+    """
+    messages = feed.keep_messages(feed.parse_frames(feed.read_feed_text(spark, path)))
+    records = messages.select(
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.col("data").alias("value"),
+    )
+    no_json = F.coalesce(F.col("reason").isin("null_value", "empty_value", "malformed_json"), F.lit(False))
+    classified = ingest.classify_records(records).filter(~no_json).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_ingest_batch(classified, root, 0, archive_writer(path))
+    finally:
+        classified.unpersist()
+
+
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -112,6 +163,7 @@ REJECT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
         T.StructField("value", T.StringType()),
         T.StructField("reason", T.StringType()),
     ]
@@ -142,7 +194,14 @@ def read_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/rejects", REJECT_SCHEMA)
+    """The rejected records, without those that a finished recovery turned into events."""
+    recovered = (
+        read_facts(spark, root)
+        .filter(F.col("writer") == RECOVERY_WRITER)
+        .join(finished_batches(spark, root), ["writer", "batch_id"], "left_semi")
+        .select("partition", "offset")
+    )
+    return store.read_batches(spark, f"{root}/rejects", REJECT_SCHEMA).join(recovered, ["partition", "offset"], "left_anti")
 
 
 def read_domain_pages(spark: SparkSession, root: str) -> DataFrame:

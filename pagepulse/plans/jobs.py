@@ -238,6 +238,14 @@ def run_user_creation_sessions(spark, folder):
     return analytics.user_creation_sessions(read_events(spark, folder))
 
 
+def run_creator_retention(spark, folder):
+    return analytics.creator_retention(read_events(spark, folder), read_user_pages(spark, folder))
+
+
+def run_creation_spikes(spark, folder):
+    return analytics.creation_spikes(read_events(spark, folder))
+
+
 def run_approx_distinct_urls_by_domain(spark, folder):
     return analytics.approx_distinct_urls_by_domain(read_events(spark, folder))
 
@@ -272,6 +280,18 @@ def run_ingest_topic_batch(spark, folder):
     return facts.select("partition", "offset", *FLAT_FIELDS)
 
 
+def run_recover_rejected_events(spark, folder):
+    root = new_work_dir(spark, "ingest")
+    ingest_job.ingest_topic_batch(_topic(spark, folder), root)
+    ingest_job.recover_rejected_events(spark, root)
+    recovered = ingest_job.read_facts(spark, root).filter(F.col("writer") == ingest_job.RECOVERY_WRITER)
+    return recovered.select("partition", "offset", *FLAT_FIELDS)
+
+
+def run_compact_event_history(spark, folder):
+    return maintenance.compact_event_history(read_events(spark, folder), new_work_dir(spark, "history"))
+
+
 def run_compact_user_pages(spark, folder):
     root = new_work_dir(spark, "user-pages")
     return maintenance.compact_user_pages(read_user_pages(spark, folder), root)
@@ -287,6 +307,13 @@ def run_refresh_hourly_reports(spark, folder, as_of=DEFAULT_AS_OF):
     return refresh.refresh_hourly_reports(read_events(spark, folder), as_of, root)
 
 
+def run_restate_late_hours(spark, folder):
+    root = new_work_dir(spark, "reports")
+    accepted = stored(ingest.accepted_events(_topic(spark, folder)), "accepted")
+    refresh.publish_hourly_reports(accepted, root)
+    return refresh.restate_late_hours(accepted, root)
+
+
 def run_upsert_snapshots(spark, folder):
     root = new_work_dir(spark, "reports")
     times = scan_table(spark, folder, "query_requests").select(F.col("received_at").alias("as_of"))

@@ -6,11 +6,30 @@ their own input; readers switch to it only once its write has committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagepulse.operators import lookups
+from pagepulse.plans import ingest_job
+from pagepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from pagepulse.sources import store
 
+# Rows of the merged user pages carry what orders them: arrivals of the topic
+# come after stored rows, which go by seq.
+ARRIVAL_ORDER = ["timestamp", "partition", "offset", "seq", "user_text"]
+MERGED_USER_PAGE_SCHEMA = T.StructType(
+    ingest_job.USER_PAGE_ROW_SCHEMA.fields + [T.StructField("seq", T.LongType())]
+)
+FOLDED_SCHEMA = T.StructType([T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+# The merged lookup tables: schema, and the batch-partitioned table each folds.
+LOOKUPS = {
+    "created_domains": (ingest_job.DOMAIN_PAGE_SCHEMA, "domain_pages"),
+    "pages_by_userid": (MERGED_USER_PAGE_SCHEMA, "user_pages"),
+    "pageids": (ingest_job.PAGE_ID_SCHEMA, "page_ids"),
+}
+
 
 def compact_user_pages(stored: DataFrame, root: str) -> DataFrame:
     """Resolve the batch-partitioned user pages into a new compacted version."""
@@ -34,3 +53,62 @@ def upsert_set(events: DataFrame, columns: list[str], root: str) -> DataFrame:
     merged = store.read_current(events.sparkSession, root, new.schema).unionByName(new).distinct()
     store.write_new_version(merged, root)
     return store.read_current(events.sparkSession, root, new.schema)
+
+
+def compact_event_history(events: DataFrame, path: str) -> DataFrame:
+    """Write the history to ``path`` by UTC day, with one row per delivery (``seq``).
+
+    Copies of a delivery share date and seq, so one exchange by ranges of both
+    serves the removal of copies and the layout: a busy day spreads over many
+    tasks, and each task writes few days.
+    """
+    once = events.repartitionByRange("date", "seq").dropDuplicates(["date", "seq"])
+    once.withColumn("day", F.to_date("date")).write.mode("errorifexists").partitionBy("day").parquet(path)
+    return events.sparkSession.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+
+
+def latest_user_pages(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, date, url): the last one by ``ARRIVAL_ORDER``, nulls first."""
+    return (
+        rows.groupBy("user_id", "date", "url")
+        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"))
+        .select("user_id", "date", "url", "last.*")
+        .select(*MERGED_USER_PAGE_SCHEMA.names)
+    )
+
+
+def merge_lookups(root: str, events: DataFrame, user_pages: DataFrame) -> None:
+    """Fold stored events, stored user pages and all new ingest batches into the lookups under ``root``.
+
+    Each lookup gets a new version.  The folded batches are listed last, so a
+    later merge reads only newer ones, and a merge that failed is safely redone.
+    """
+    spark = events.sparkSession
+    folded = store.read_current(spark, f"{root}/lookups/folded", FOLDED_SCHEMA)
+    fresh = ingest_job.finished_batches(spark, root).join(folded, ["writer", "batch_id"], "left_anti")
+    rows = ["user_id", "date", "url", "user_text", "seq"]
+    given = {
+        "created_domains": events,
+        "pages_by_userid": events.select(*rows).unionByName(user_pages.select(*rows)),
+        "pageids": events,
+    }
+    for name, (schema, batches) in LOOKUPS.items():
+        target = f"{root}/lookups/{name}"
+        streamed = store.read_batches(spark, f"{root}/{batches}", schema).join(fresh, ["writer", "batch_id"], "left_semi")
+        merged = store.read_current(spark, target, schema)
+        for part in (streamed, given[name]):
+            known = [c for c in schema.names if c in part.columns]
+            merged = merged.unionByName(part.select(*known), allowMissingColumns=True)
+        store.write_new_version(latest_user_pages(merged) if name == "pages_by_userid" else merged.distinct(), target)
+    store.write_new_version(folded.unionByName(fresh), f"{root}/lookups/folded")
+
+
+def read_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """The current versions of the merged lookups as one table; ``lookup`` names each row's table."""
+    columns = {"domain": "string", "page_id": "bigint", "user_id": "bigint", "date": "timestamp", "url": "string",
+               "user_text": "string"}
+    parts = []
+    for name, (schema, _) in LOOKUPS.items():
+        values = [(F.col(c) if c in schema.names else F.lit(None).cast(t)).alias(c) for c, t in columns.items()]
+        parts.append(store.read_current(spark, f"{root}/lookups/{name}", schema).select(F.lit(name).alias("lookup"), *values))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

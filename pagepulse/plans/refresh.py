@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.time import hours_before
 from pagepulse.operators import reports
 from pagepulse.schema import A1_SCHEMA, A2_SCHEMA, A3_SCHEMA
+from pagepulse.session import stored
 from pagepulse.sources import store
 from pagepulse.sources.sinks import JSON_OPTIONS
 
@@ -55,10 +56,10 @@ def refresh_hourly_reports(events: DataFrame, as_of, root: str) -> DataFrame:
     spark = events.sparkSession
     parts = []
     for name in REPORT_SCHEMAS:
-        stored = read_report(spark, root, name).filter(
+        snapshots = read_report(spark, root, name).filter(
             F.col("time_end").between(hours_before(as_of, reports.REFRESH_SPAN), hours_before(as_of, 1))
         )
-        parts.append(as_json_rows(name, stored))
+        parts.append(as_json_rows(name, snapshots))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -82,8 +83,7 @@ def recent_snapshots(events: DataFrame, as_of, root: str) -> DataFrame:
     """Store ``a1`` for every hour of the history, then read back six for ``as_of``."""
     path = f"{root}/a1"
     store.write_snapshots(reports.hourly_domain_store(events), path)
-    stored = store.read_snapshots(events.sparkSession, path, A1_SCHEMA)
-    return reports.recent_snapshots(stored, as_of)
+    return reports.recent_snapshots(store.read_snapshots(events.sparkSession, path, A1_SCHEMA), as_of)
 
 
 def backfill_bot_snapshots(events: DataFrame, root: str) -> DataFrame:
@@ -98,3 +98,20 @@ def backfill_top_user_snapshots(events: DataFrame, root: str) -> DataFrame:
     path = f"{root}/a3"
     store.write_snapshots(reports.sliding_top_user_snapshots(events), path)
     return store.read_snapshots(events.sparkSession, path, A3_SCHEMA)
+
+
+def publish_hourly_reports(accepted: DataFrame, root: str) -> None:
+    """Store each hour's domain counts as they stood an hour after it ended."""
+    store.write_snapshots(reports.pack_counts(reports.hourly_report_growth(accepted), "published"), f"{root}/a1")
+
+
+def restate_late_hours(accepted: DataFrame, root: str) -> DataFrame:
+    """Replace the stored hourly reports that late events changed; return what each was short.
+
+    Reports of hours without late events are not touched.
+    """
+    growth = stored(reports.hourly_report_growth(accepted), "growth")
+    late = growth.filter(F.col("final") > F.col("published"))
+    changed = growth.join(late.select("time_start").distinct(), "time_start", "left_semi")
+    store.write_snapshots(reports.pack_counts(changed, "final"), f"{root}/a1")
+    return late

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pagepulse.functions.payload import is_json_value
 
@@ -48,14 +49,36 @@ def read_feed_frames(frames: DataFrame) -> DataFrame:
 
 
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw feed capture files as ``source_file, frame``, one row per frame.
+    """Raw feed capture files as ``source_file, frame``, one row per frame with event or data lines.
 
-    Frames are the blocks between blank lines; empty blocks are dropped.
+    An empty line, also one that holds a single CR, ends a frame.  Large files
+    are read in blocks: frames are numbered within each block, and the number of
+    frames ended in earlier blocks of the file is added, so a frame may run over
+    any number of blocks and no task holds a whole file.
     """
-    text = spark.read.option("lineSep", "\n\n").text(path)
-    return text.select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("frame")
-    ).filter(F.trim("frame") != "")
+    line = F.col("value")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.when(~line.isin("", "\r"), line).alias("line"),
+    )
+    ended = F.count_if(F.col("line").isNull())
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("source_file", "block")
+        .agg(ended.alias("ended"))
+        .select("source_file", "block", F.coalesce(F.sum("ended").over(earlier), F.lit(0)).alias("before"))
+    )
+    in_block = Window.partitionBy("source_file", "block").orderBy("place")
+    return (
+        lines.withColumn("number", ended.over(in_block))
+        .filter(F.col("line").startswith("event:") | F.col("line").startswith("data:"))
+        .join(blocks, ["source_file", "block"])
+        .groupBy("source_file", (F.col("before") + F.col("number")).alias("number"))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "place", "line"))).alias("lines"))
+        .select("source_file", F.array_join("lines.line", "\n").alias("frame"))
+    )
 
 
 def keep_messages(parsed: DataFrame) -> DataFrame:

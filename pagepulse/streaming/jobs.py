@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pagepulse.plans import ingest_job
+from pagepulse.plans import ingest_job, maintenance
 from pagepulse.schema import FLAT_FIELDS
 from pagepulse.session import new_work_dir
-from pagepulse.sources.tables import stream_path
+from pagepulse.sources.tables import read_events, read_user_pages, stream_path
 from pagepulse.streaming import topic
 
 
@@ -37,6 +37,12 @@ def run_stream_domain_pages(spark, folder):
     return topic.domain_url_pages(spark, _ingest(spark, folder))
 
 
+def run_merge_streamed_lookups(spark, folder):
+    root = _ingest(spark, folder)
+    maintenance.merge_lookups(root, read_events(spark, folder), read_user_pages(spark, folder))
+    return maintenance.read_lookups(spark, root)
+
+
 def run_stream_ingest_counts(spark, folder):
     return topic.ingest_totals(spark, _ingest(spark, folder))
 
