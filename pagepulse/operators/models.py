@@ -42,15 +42,16 @@ def account_features(events: DataFrame) -> DataFrame:
     """Per named account (user_id other than 0): activity features and label.
 
     Features use neither ``user_is_bot`` nor ``user_text``; ``label`` is 1
-    when any of the account's rows has the bot flag.
+    when any of the account's rows has the bot flag.  Gaps are taken between an
+    account's distinct times within a day, so no sort grows with its rows.
     """
     named = events.filter(F.col("user_id") != 0)
     title = F.coalesce(F.col("page_title"), F.lit(""))
-    gaps = Window.partitionBy("user_id", F.to_date("date")).orderBy("date")
-    with_gap = named.withColumn(
-        "gap", F.unix_seconds("date") - F.unix_seconds(F.lag("date").over(gaps))
-    )
-    per_user = with_gap.groupBy("user_id").agg(
+    in_day = Window.partitionBy("user_id", F.to_date("date")).orderBy("date")
+    gap = F.unix_seconds("date") - F.unix_seconds(F.lag("date").over(in_day))
+    times = named.select("user_id", "date").distinct().withColumn("gap", gap)
+    gaps = times.groupBy("user_id").agg(F.percentile_approx("gap", 0.5).alias("median_gap"))
+    per_user = named.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("domain").alias("domains"),
         F.count_distinct("url").alias("urls"),
@@ -60,11 +61,10 @@ def account_features(events: DataFrame) -> DataFrame:
         F.avg(title.rlike(r"^[A-Z]?[0-9]+$").cast("double")).alias("code_title_share"),
         F.avg(F.length(title).cast("double")).alias("mean_title_length"),
         F.avg((F.hour("date") < 6).cast("double")).alias("night_share"),
-        F.percentile_approx("gap", 0.5).alias("median_gap"),
         F.count_distinct("seq").alias("deliveries"),
         F.max(F.coalesce(F.col("user_is_bot"), F.lit(False)).cast("int")).alias("label"),
     )
-    return per_user.select(
+    return per_user.join(gaps, "user_id").select(
         "user_id",
         F.log1p("rows").alias("log_rows"),
         F.col("domains").cast("double").alias("domains"),

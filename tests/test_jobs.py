@@ -1,10 +1,12 @@
 """Stored jobs, approximations and graph clusters against brute-force versions."""
 
+import datetime as dt
 import json
 import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.operators import analytics, graph, reports
@@ -13,6 +15,7 @@ from pagepulse.schema import A1_SCHEMA
 from pagepulse.sources import store
 from pagepulse.sources.tables import read_events
 
+from . import brute
 from .compare import norm, same_bag, spark_rows
 from .conftest import folder
 
@@ -122,3 +125,64 @@ def test_decode_marks_objects(spark):
         except ValueError:
             obj = None
         assert out[(r["partition"], r["offset"])].parsed == isinstance(obj, dict)
+
+
+def _ranking_area(scores, labels):
+    """Area under the ROC curve; ties count half."""
+    pairs = sorted(zip(scores, labels))
+    below, area, start = 0, 0.0, 0
+    while start < len(pairs):
+        end = start
+        while end < len(pairs) and pairs[end][0] == pairs[start][0]:
+            end += 1
+        bots = sum(label for _, label in pairs[start:end])
+        area += bots * (below + (end - start - bots) / 2)
+        below += end - start - bots
+        start = end
+    bots = sum(labels)
+    return area / (bots * (len(labels) - bots))
+
+
+def test_bot_scores_rank_held_out_accounts(spark):
+    rows, bots = Counter(), defaultdict(bool)
+    for r in _events_py("sf0.01"):
+        if r["user_id"] != 0:
+            rows[r["user_id"]] += 1
+            bots[r["user_id"]] |= bool(r["user_is_bot"])
+    scores = dict(map(tuple, jobs.run_bot_account_classifier(spark, folder("sf0.01")).collect()))
+    assert scores.keys() == rows.keys() and all(0 <= s <= 1 for s in scores.values())
+    held_out = [u for u in rows if u % 5 == 0]
+    labels = [bots[u] for u in held_out]
+    by_rows = _ranking_area([rows[u] for u in held_out], labels)
+    assert _ranking_area([scores[u] for u in held_out], labels) >= min(0.85, by_rows - 0.04)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lateness_counts_whole_hours(spark, scale):
+    want = Counter()
+    for r in pq.read_table(os.path.join(folder(scale), "topic_records.parquet")).to_pylist():
+        event = brute.accept(r["value"])
+        if event:
+            want[r["partition"], (norm(r["timestamp"]) - event[0]) // dt.timedelta(hours=1)] += 1
+    got = {(p, h): n for p, h, n in jobs.run_event_lateness_profile(spark, folder(scale)).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_backfills_rebuild_every_window(spark, scale):
+    windows = defaultdict(list)
+    for r in _events_py(scale):
+        hour = norm(r["date"]).replace(minute=0, second=0, microsecond=0)
+        for back in range(6):
+            windows[hour - dt.timedelta(hours=back)].append(r)
+    bots, users = [], []
+    for start, rows in windows.items():
+        span = (start, start + dt.timedelta(hours=6))
+        bots.append((*span, tuple(sorted(Counter(r["domain"] for r in rows if r["user_is_bot"]).items()))))
+        by_name = defaultdict(list)
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            by_name[r["user_text"]].append(r)
+        top = sorted(by_name.items(), key=lambda item: (-len(item[1]), item[0]))[:20]
+        users.append((*span, tuple((n, rs[0]["user_id"], len(rs), tuple(r["page_title"] for r in rs)) for n, rs in top)))
+    assert same_bag(spark_rows(jobs.run_backfill_bot_snapshots(spark, folder(scale))), bots)
+    assert same_bag(spark_rows(jobs.run_backfill_top_user_snapshots(spark, folder(scale))), users)
