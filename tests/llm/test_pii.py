@@ -76,6 +76,16 @@ def test_account_numbers_and_context(spark):
     assert rows[1][0]["score"] > rows[3][0]["score"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Specimen account numbers, followed by what could be more of them.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606", "NO93 8601 1117 947"]
+    after = [" Please pay", " BIC COBADEFFXXX", " 2024 EUR", " A", " " + numbers[0], ".", ""]
+    texts = [f"An {n}{a}" for n in numbers for a in after]
+    rows = {r["doc_id"]: r["findings"] for r in find_personal_data(documents(spark, texts), kinds=("iban",)).collect()}
+    found = [[t[f["start"] : f["end"]] for f in rows[i]] for i, t in enumerate(texts, 1)]
+    assert found == [[n, numbers[0]] if a.strip() == numbers[0] else [n] for n in numbers for a in after]
+
+
 def test_odd_rows_and_empty_table(spark):
     odd = odd_documents(spark)
     assert find_personal_data(odd).columns.count("findings") == 1
