@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LEVELS = 8
+#: The last level must be sparse for the longest text: its lanes get one of 2**25 paragraphs each.
+LEVELS = 24
 LANES_OF_A_LEVEL = 4
 LANES = LEVELS * LANES_OF_A_LEVEL
 LANE_BITS = 48

@@ -82,6 +82,19 @@ def test_branches_rank_by_score(spark):
     assert format_conversations(replies.limit(0)).count() == 0
 
 
+def test_long_texts_that_share_half_their_lines_are_alike(spark):
+    pairs = [
+        (n, kind, "\n".join(f"{n} {seed} {i}" for i in range(n)), "\n".join(f"{n} {seed if i < same else 'new'} {i}" for i in range(n)))
+        for n in (2000, 6000) for seed in range(8) for kind, same in (("half", n // 2), ("other", 0))
+    ]
+    like = likeness(text_fingerprint(F.col("a")), text_fingerprint(F.col("b")))
+    rows = spark.createDataFrame(pairs, "n int, kind string, a string, b string").select("n", "kind", like.alias("like")).collect()
+    for n in (2000, 6000):
+        half = [r["like"] for r in rows if (r["n"], r["kind"]) == (n, "half")]
+        assert sum(half) / len(half) > 0.03 and sum(x > 0 for x in half) > len(half) / 2
+    assert all(r["like"] == 0 for r in rows if r["kind"] == "other")
+
+
 def test_fingerprints_ignore_order_and_allow_edits(spark):
     lines = [f"line number {i} of a made-up page" for i in range(60)]
     texts = {
