@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.llm.decontamination import drop_contaminated
 from pagepulse.llm.language import fit_language_model, held_out, identify_languages
-from pagepulse.llm.language import UNKNOWN
+from pagepulse.llm.language import LETTER, UNKNOWN
 from pagepulse.llm.mixing import mixed_corpus
 from pagepulse.llm.sharding import shard_documents
 from pagepulse.llm.simhash import keep_one_of_each
@@ -18,8 +18,13 @@ from pagepulse.session import new_work_dir
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter in it."""
+    """Drop documents without a language: those with no text or no letter in it.
+
+    If no label can be learned from, every text with a letter stays all the same.
+    """
     network = fit_language_model(docs.filter(~held_out(docs["doc_id"])).select("text", "lang"))
+    if network is None:
+        return docs.filter(docs["text"].rlike(LETTER))
     return identify_languages(docs, network).filter(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
 
 

@@ -164,12 +164,12 @@ def classify(network: Network, texts: list[bytes]) -> np.ndarray:
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 5) -> Network | None:
-    """A network trained on text and lang of ``labelled``; None if no row has both.
+    """A network trained on text and lang of ``labelled``; None if no row has both.  The label ``und`` counts as none.
 
     The sample has about ``per_language`` documents of each language, chosen by
     a hash of their text, and ``WINDOWS_PER_DOCUMENT`` windows spread over each.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
+    usable = labelled.filter((F.col("lang") != UNKNOWN) & (F.length("text") > 0))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
     if not counts:
         return None

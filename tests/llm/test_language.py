@@ -1,7 +1,9 @@
 """The language network learns, and says so on documents it has not seen."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from corpus_pipeline import in_known_language
 from pagepulse.llm.language import Network, fit_language_model, held_out, identify_languages, language_report
 from tests.llm.rows import empty_documents, ids, odd_documents, table
 
@@ -35,6 +37,13 @@ def test_held_out_accuracy(spark):
     assert len(rows) > 100 and right >= 0.95 * len(rows)
 
 
+def test_texts_with_letters_stay_without_labels_to_learn_from(spark):
+    odd = odd_documents(spark)
+    for label in (F.lit(None).cast("string"), F.lit("und"), F.when(held_out(F.col("doc_id")), "en")):
+        kept = in_known_language(spark, odd.withColumn("lang", label), "")
+        assert kept.columns == odd.columns and ids(kept) == [1, 2, 6, 7, 9, 9, None]
+
+
 def test_odd_rows_and_empty_table(spark):
     odd = odd_documents(spark)
     network = fit_language_model(odd.filter(~held_out(odd["doc_id"])))
