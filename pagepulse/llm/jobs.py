@@ -1,11 +1,11 @@
-"""Runnable jobs over a folder of tables: documents, pages and benchmark."""
+"""Runnable jobs over a folder of tables: documents, pages, embeddings and benchmark."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import decontamination, language, mixing, pii, repeats, sharding, simhash, warc
+from pagepulse.llm import centroids, decontamination, language, mixing, pii, quality, repeats, sharding, simhash, warc
 from pagepulse.session import new_work_dir
 
 
@@ -67,3 +67,13 @@ def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def run_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the passages that earlier ones hold."""
     return repeats.repeat_report(_table(spark, folder, "documents"))
+
+
+def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def run_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding."""
+    return centroids.cluster_report(_table(spark, folder, "embeddings"))
