@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +25,9 @@ from pagepulse.session import stored
 FANOUT = 8
 HEIGHT = 3
 BLOCK = FANOUT**HEIGHT
-#: Stands for the node itself among the digests of its run.
-OWN_PLACE = "*"
+DIGITS = 64
+#: A step for each level: the digests of a run of siblings, joined, and the place of the node on the way.
+PATH = "array<struct<run:string,place:int>>"
 
 
 def row_digest(*columns: Column) -> Column:
@@ -69,21 +70,14 @@ def log_position(level: int, index: int, leaves: int, height: int) -> int:
     return sum(-(-end // FANOUT**k) - (k > level) for k in range(height + 1)) - 1
 
 
-def block_steps(log: Sequence[str], leaves: int, height: int) -> list[list[str]]:
-    """For every leaf of a block, its steps up to the block's root.
-
-    A step is the text of a run, with ``*`` in the place of the node on the way.
-    """
-    paths: list[list[str]] = [[]]
-    for level in reversed(range(height)):
+def block_runs(log: Sequence[str], leaves: int, height: int) -> list[list[str]]:
+    """Per level below the block's root, the joined digests of each run of siblings."""
+    levels = []
+    for level in range(height):
         count = -(-leaves // FANOUT**level)
-        below = []
-        for first in range(0, count, FANOUT):
-            run = [log[log_position(level, i, leaves, height)] for i in range(first, min(first + FANOUT, count))]
-            above = paths[first // FANOUT]
-            below += [["".join([*run[:i], OWN_PLACE, *run[i + 1 :]]), *above] for i in range(len(run))]
-        paths = below
-    return paths
+        nodes = [log[log_position(level, i, leaves, height)] for i in range(count)]
+        levels.append(["".join(nodes[i : i + FANOUT]) for i in range(0, count, FANOUT)])
+    return levels
 
 
 def _height(leaves: Column) -> Column:
@@ -94,14 +88,27 @@ def _height(leaves: Column) -> Column:
     return height
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _logs(leaves: pd.Series, height: pd.Series) -> pd.Series:
-    return pd.Series([append_log(x, h) for x, h in zip(leaves, height, strict=True)])
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _logs(leaves: pa.Array, height: pa.Array) -> pa.Array:
+    logs = (append_log(x.as_py(), h.as_py()) for x, h in zip(leaves, height, strict=True))
+    return pa.array(logs, pa.list_(pa.string()))
+
+
+@F.arrow_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def _runs(logs: pa.Array, leaves: pa.Array, height: pa.Array) -> pa.Array:
+    runs = (block_runs(log.as_py(), n.as_py(), h.as_py()) for log, n, h in zip(logs, leaves, height, strict=True))
+    return pa.array(runs, pa.list_(pa.list_(pa.string())))
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def _steps(logs: pd.Series, leaves: pd.Series, height: pd.Series) -> pd.Series:
-    return pd.Series([block_steps(log, n, h) for log, n, h in zip(logs, leaves, height, strict=True)])
+def _path(place: Column, runs: Column) -> Column:
+    """The steps of the leaf at a place of a block: at each level its run and its place therein."""
+
+    def step(level: int) -> Column:
+        node = F.floor(place / FANOUT**level).cast("int")
+        run = F.get(F.get(runs, F.lit(level)), F.floor(node / FANOUT).cast("int"))
+        return F.struct(run.alias("run"), (node % FANOUT).alias("place"))
+
+    return F.slice(F.array(*map(step, range(HEIGHT))), F.lit(1), F.size(runs))
 
 
 def _in_order(leaves: DataFrame, order: list[str]) -> DataFrame:
@@ -165,10 +172,10 @@ def tree_paths(forest: Forest, above: DataFrame) -> DataFrame:
     for blocks in reversed(forest.rounds):
         up = paths.select(F.col("tree").alias("of"), F.col("block").alias("part"), F.col("path").alias("above"))
         found = blocks.join(up, F.col("tree").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
-        steps = _steps(F.col("log"), F.size("members"), F.col("height"))
-        each = found.select("tree", "above", F.explode(F.arrays_zip("members", steps.alias("steps"))).alias("leaf"))
-        leaf = each.select("tree", "leaf.members.*", F.concat("leaf.steps", "above").alias("path"))
-        paths = leaf.withColumnRenamed("rank", "block")
+        found = found.withColumn("runs", _runs(F.col("log"), F.size("members"), F.col("height")))
+        steps = F.transform("members", lambda m, i: F.struct(m.alias("leaf"), F.concat(_path(i, F.col("runs")), "above").alias("path")))
+        each = found.select("tree", F.explode(steps).alias("found"))
+        paths = each.select("tree", F.col("found.leaf.rank").alias("block"), "found.leaf.row", "found.leaf.digest", "found.path")
     return paths.select("tree", "row", "digest", "path")
 
 
@@ -183,7 +190,7 @@ def prove_rows(leaves: DataFrame, order: list[str]) -> DataFrame:
         trees.roots.select(F.lit(0).alias("tree"), "digest", F.struct(F.col("tree").alias("name")).alias("row"), F.col("tree").alias("name")),
         ["name"],
     )
-    start = whole.roots.select("tree", F.array().cast("array<string>").alias("path"))
+    start = whole.roots.select("tree", F.array().cast(PATH).alias("path"))
     tops = tree_paths(whole, start).select(F.col("row.name").alias("tree"), F.col("digest").alias("subroot"), "path")
     root = whole.roots.first()
     proved = tree_paths(trees, tops.select("tree", "path")).join(
@@ -192,11 +199,15 @@ def prove_rows(leaves: DataFrame, order: list[str]) -> DataFrame:
     return proved.select("row", "digest", "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), "path")
 
 
+def _with_own(step: Column, digest: Column) -> Column:
+    return F.overlay(step["run"], digest, step["place"] * DIGITS + 1, F.lit(DIGITS))
+
+
 def fold_path(digest: Column, path: Column) -> Column:
     """The root that follows from a leaf's digest and its path."""
-    return F.aggregate(path, digest, lambda node, step: F.sha2(F.replace(step, F.lit(OWN_PLACE), node), 256))
+    return F.aggregate(path, digest, lambda node, step: F.sha2(_with_own(step, node), 256))
 
 
 def siblings(path: Column) -> Column:
     """The digests that a path adds, from the leaf's run up, joined."""
-    return F.replace(F.array_join(path, ""), F.lit(OWN_PLACE), F.lit(""))
+    return F.array_join(F.transform(path, lambda step: _with_own(step, F.lit(""))), "")
