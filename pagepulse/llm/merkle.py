@@ -114,12 +114,13 @@ def _path(place: Column, runs: Column) -> Column:
 def _in_order(leaves: DataFrame, order: list[str]) -> DataFrame:
     """``leaves`` with rank (from 0 within its tree) and leaves (how many the tree has).
 
+    Leaves are stored first, since finding the ranges reads them once more.
     Rows are dealt to ranges and numbered there; a range's count of earlier rows
     is added, so no task holds more than its range, however large one tree is.
     """
     tasks = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["tree", *order, "digest"]
-    placed = leaves.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    placed = stored(leaves, "merkle-digests").repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
     # The range's number is in the upper bits of a row's place.
     placed = stored(placed.withColumn("place", F.monotonically_increasing_id()), "merkle-leaves")
     part = F.shiftright("place", 33)
