@@ -168,16 +168,20 @@ def build_trees(leaves: DataFrame, order: list[str]) -> Forest:
 
 
 def tree_paths(forest: Forest, above: DataFrame) -> DataFrame:
-    """tree, row, digest and path of every leaf; ``above`` has the path from each tree's root on (tree, path)."""
+    """tree, subroot (the tree's root), row, digest and path of every leaf.
+
+    ``above`` has tree, subroot and the path that goes on from there.  Paths come
+    down block by block, so only blocks are joined, never leaves.
+    """
     paths = above.withColumn("block", F.lit(0).cast("long"))
     for blocks in reversed(forest.rounds):
-        up = paths.select(F.col("tree").alias("of"), F.col("block").alias("part"), F.col("path").alias("above"))
+        up = paths.select(F.col("tree").alias("of"), F.col("block").alias("part"), "subroot", F.col("path").alias("above"))
         found = blocks.join(up, F.col("tree").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
         found = found.withColumn("runs", _runs(F.col("log"), F.size("members"), F.col("height")))
         steps = F.transform("members", lambda m, i: F.struct(m.alias("leaf"), F.concat(_path(i, F.col("runs")), "above").alias("path")))
-        each = found.select("tree", F.explode(steps).alias("found"))
-        paths = each.select("tree", F.col("found.leaf.rank").alias("block"), "found.leaf.row", "found.leaf.digest", "found.path")
-    return paths.select("tree", "row", "digest", "path")
+        each = found.select("tree", "subroot", F.explode(steps).alias("found"))
+        paths = each.select("tree", "subroot", F.col("found.leaf.rank").alias("block"), "found.leaf.row", "found.leaf.digest", "found.path")
+    return paths.drop("block")
 
 
 def prove_rows(leaves: DataFrame, order: list[str]) -> DataFrame:
@@ -187,17 +191,14 @@ def prove_rows(leaves: DataFrame, order: list[str]) -> DataFrame:
     tree.  An empty table gives an empty result.
     """
     trees = build_trees(leaves, order)
-    whole = build_trees(
-        trees.roots.select(F.lit(0).alias("tree"), "digest", F.struct(F.col("tree").alias("name")).alias("row"), F.col("tree").alias("name")),
-        ["name"],
-    )
-    start = whole.roots.select("tree", F.array().cast(PATH).alias("path"))
-    tops = tree_paths(whole, start).select(F.col("row.name").alias("tree"), F.col("digest").alias("subroot"), "path")
+    tops = trees.roots.select(F.lit(0).alias("tree"), "digest", F.struct(F.col("tree").alias("name")).alias("row"), F.col("tree").alias("name"))
+    whole = build_trees(tops, ["name"])
+    start = whole.roots.select("tree", F.col("digest").alias("subroot"), F.array().cast(PATH).alias("path"))
+    above = tree_paths(whole, start).select(F.col("row.name").alias("tree"), F.col("digest").alias("subroot"), "path")
     root = whole.roots.first()
-    proved = tree_paths(trees, tops.select("tree", "path")).join(
-        tops.select(F.col("tree").alias("of"), "subroot"), F.col("tree").eqNullSafe(F.col("of"))
+    return tree_paths(trees, above).select(
+        "row", "digest", "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), "path"
     )
-    return proved.select("row", "digest", "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), "path")
 
 
 def _with_own(step: Column, digest: Column) -> Column:
