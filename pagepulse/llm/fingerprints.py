@@ -1,11 +1,15 @@
 """Document fingerprints that do not depend on the order of paragraphs.
 
-A paragraph hashes to a wide vector that is zero but for one lane; a document's
-fingerprint is the sum of its paragraphs' vectors, each lane modulo 2**48.
-Sums commute, so documents with the same paragraphs in any order have equal
-fingerprints, and a paragraph is added or removed by adding or subtracting its
-vector.  Lanes form levels that sample ever fewer paragraphs, so that texts of
-any length that share a part of their paragraphs agree in a part of the lanes.
+A paragraph hashes to a wide vector of lanes; a document's fingerprint is the
+sum of its paragraphs' vectors, each lane modulo 2**32.  Sums commute, so
+documents with the same paragraphs in any order have equal fingerprints, and a
+paragraph is added or removed by adding or subtracting its vector.
+
+Lanes form levels.  The first takes every paragraph, each further one half of
+those of the level before, and a paragraph fills one lane of every level that
+takes it.  So a text of any length has a level in which most lanes hold a single
+paragraph, and texts that share a part of their paragraphs agree in a part of
+the lanes.
 """
 
 from __future__ import annotations
@@ -13,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The last level must be sparse for the longest text: its lanes get one of 2**25 paragraphs each.
+#: The last level must be sparse for the longest text: its lanes get one of 2**27 paragraphs each.
 LEVELS = 24
-LANES_OF_A_LEVEL = 4
+LANES_OF_A_LEVEL = 16
 LANES = LEVELS * LANES_OF_A_LEVEL
-LANE_BITS = 48
+LANE_BITS = 32
 LANE_MASK = (1 << LANE_BITS) - 1
 LANE_DIGITS = LANE_BITS // 4
 
@@ -28,29 +32,26 @@ def paragraphs(text: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
-def _lane(paragraph: Column) -> Column:
-    """Level by the number of a hash's trailing zero bits, so each level gets half as many as the one before."""
-    h = F.xxhash64(paragraph, F.lit("lane"))
-    level = F.lit(LEVELS - 1)
-    for i in reversed(range(LEVELS - 1)):
-        level = F.when(h.bitwiseAND(F.lit(1 << i)) != 0, i).otherwise(level)
-    return level * LANES_OF_A_LEVEL + F.shiftright(h, 32).bitwiseAND(F.lit(LANES_OF_A_LEVEL - 1)).cast("int")
-
-
 def paragraph_sums(parts: Column) -> Column:
     """The sum of the vectors of an array of paragraphs, as an array of longs."""
-    hashed = F.transform(
-        parts,
-        lambda p: F.struct(_lane(p).alias("lane"), F.xxhash64(p, F.lit("value")).bitwiseAND(F.lit(LANE_MASK)).alias("value")),
-    )
-
-    def total(all_hashed: Column, lane: Column) -> Column:
-        own = F.filter(all_hashed, lambda x: x["lane"] == lane)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda acc, x: (acc + x["value"]).bitwiseAND(F.lit(LANE_MASK)))
-
-    # The outer transform over one element hashes the paragraphs once, not once a lane.
-    lanes = F.sequence(F.lit(0), F.lit(LANES - 1))
-    return F.transform(F.array(hashed), lambda h: F.transform(lanes, lambda lane: total(h, lane)))[0]
+    hashed = F.transform(parts, lambda p: F.struct(F.xxhash64(p, F.lit("level")).alias("level"), F.xxhash64(p, F.lit("value")).alias("value")))
+
+    def level_sums(taken: Column, level: int) -> Column:
+        """Every level reads its lane and its value from other bits of the hash."""
+        lane = lambda x: F.shiftright(x["value"], level + 32).bitwiseAND(F.lit(LANES_OF_A_LEVEL - 1))
+        value = lambda x: F.shiftright(x["value"], level).bitwiseAND(F.lit(LANE_MASK))
+        total = lambda own: F.aggregate(own, F.lit(0).cast("long"), lambda acc, x: (acc + value(x)).bitwiseAND(F.lit(LANE_MASK)))
+        lanes = F.array(*(F.lit(i).cast("long") for i in range(LANES_OF_A_LEVEL)))
+        return F.transform(lanes, lambda i: total(F.filter(taken, lambda x: lane(x) == i)))
+
+    def levels(hashed: Column) -> Column:
+        """A level takes the paragraphs whose hash ends in so many zero bits."""
+        taken = lambda level: F.filter(hashed, lambda x: x["level"].bitwiseAND(F.lit((1 << level) - 1)) == 0)
+        once = lambda level: F.transform(F.array(taken(level)), lambda own: level_sums(own, level))[0]
+        return F.concat(*(once(level) for level in range(LEVELS)))
+
+    # The outer transform over one element hashes the paragraphs once, not once a level.
+    return F.transform(F.array(hashed), levels)[0]
 
 
 def add_sums(left: Column, right: Column) -> Column:

@@ -9,6 +9,7 @@ sample of labelled documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +23,13 @@ WINDOW = 64
 UNITS = 8
 #: Gates are straight lines of this slope, cut at 0 and 1, and candidates x / (1 + |x|): far cheaper than exponentials.
 SLOPE = np.float32(0.25)
+#: Bounds of what is held at once: windows, and numbers in their table of probabilities.
 WINDOWS_AT_ONCE = 2048
-#: Bounds of the training sample: documents per language, windows per document.
+PROBABILITIES_AT_ONCE = 1 << 24
+#: Bounds of the training sample: documents per language and in all languages together, windows per document.
 SAMPLE_PER_LANGUAGE = 500
+SAMPLE_DOCUMENTS = 40000
 WINDOWS_PER_DOCUMENT = 8
-MAX_LANGUAGES = 400
 STEPS = 250
 BATCH = 512
 LEARNING_RATE = 0.01
@@ -154,37 +157,43 @@ def classify(network: Network, texts: list[bytes]) -> np.ndarray:
     """Mean probability of each language over all positions of each text, which must not be empty."""
     windows, counts = cut_windows(texts)
     sums = np.empty((len(windows), len(network.languages)))
-    for i in range(0, len(windows), WINDOWS_AT_ONCE):
-        columns = np.ascontiguousarray(windows[i : i + WINDOWS_AT_ONCE].T)
+    at_once = min(WINDOWS_AT_ONCE, max(1, PROBABILITIES_AT_ONCE // (WINDOW * len(network.languages))))
+    for i in range(0, len(windows), at_once):
+        columns = np.ascontiguousarray(windows[i : i + at_once].T)
         found = network.probabilities(columns)
         found[columns == 0] = 0  # the filling, and zero bytes, which tell nothing
-        sums[i : i + WINDOWS_AT_ONCE] = found.sum(axis=0)
+        sums[i : i + at_once] = found.sum(axis=0)
     totals = np.add.reduceat(sums, np.r_[0, np.cumsum(counts)[:-1]], axis=0)
     return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 5) -> Network | None:
+def fit_language_model(
+    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, documents: int = SAMPLE_DOCUMENTS, seed: int = 5
+) -> Network | None:
     """A network trained on text and lang of ``labelled``; None if no row has both.  The label ``und`` counts as none.
 
-    The sample has about ``per_language`` documents of each language, chosen by
-    a hash of their text, and ``WINDOWS_PER_DOCUMENT`` windows spread over each.
+    Every label is learned.  The sample has about ``per_language`` documents of
+    each language, fewer if more than ``documents`` would come together, chosen
+    by a hash of their text, and ``WINDOWS_PER_DOCUMENT`` windows spread over each.
     """
     usable = labelled.filter((F.col("lang") != UNKNOWN) & (F.length("text") > 0))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
-    if not counts:
+    counts = usable.groupBy("lang").count()
+    languages = sorted(r["lang"] for r in counts.select("lang").collect())
+    if not languages:
         return None
-    languages = sorted(counts)
-    share = F.lit(0.0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < share * float(1 << 30)
+    per_language = max(1, min(per_language, documents // len(languages)))
+    # One more than the square root above the wanted number leaves hardly any language without documents.
+    wanted = per_language + 3 * per_language**0.5 + 3
+    shares = F.broadcast(counts.select("lang", (F.lit(wanted) / F.col("count")).alias("share")))
+    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < F.col("share") * float(1 << 30)
     raw = F.encode("text", "UTF-8")
     places = F.sequence(F.lit(0), F.lit(WINDOWS_PER_DOCUMENT - 1))
     start = lambda i: F.floor(i * F.greatest(F.length(raw) - WINDOW, F.lit(0)) / WINDOWS_PER_DOCUMENT).cast("int") + 1
     sample = (
-        usable.filter(drawn)
+        usable.join(shares, "lang")
+        .filter(drawn)
         .select("lang", F.explode(F.transform(places, lambda i: F.substring(raw, start(i), F.lit(WINDOW)))).alias("bytes"))
-        .limit(2 * per_language * WINDOWS_PER_DOCUMENT * len(languages))
+        .limit(2 * math.ceil(wanted) * WINDOWS_PER_DOCUMENT * len(languages))
         .toPandas()
         .sort_values(["lang", "bytes"])
     )

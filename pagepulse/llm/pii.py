@@ -7,6 +7,8 @@ and a run of characters is tried from its start only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": rf"(?<![A-Za-z0-9])(?:{_IBANS})(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBANS})(?![A-Za-z0-9])",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Words near a span that make its kind more likely.
@@ -39,6 +41,8 @@ CONTEXT = {
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8}
 CONTEXT_BONUS = 0.1
 CONTEXT_CHARS = 40
+#: Matches placed in one go.  Adding to an array copies it, so long lists are placed piece by piece.
+MATCHES_OF_A_PIECE = 500
 
 
 def luhn_valid(digits: Column) -> Column:
@@ -76,33 +80,57 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _starts(between: Column, found: Column) -> Column:
+    """Where each match starts, from the lengths of the matches and of the texts before them."""
+    pieces = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / MATCHES_OF_A_PIECE).cast("int"))
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+
+    def piece(i: Column) -> Column:
+        part = lambda values: F.slice(values, i * MATCHES_OF_A_PIECE + 1, F.lit(MATCHES_OF_A_PIECE))
+        steps = F.zip_with(part(found), part(between), lambda own, gap: F.struct(F.length(own).alias("own"), F.length(gap).alias("gap")))
+        return F.aggregate(F.filter(steps, lambda step: step["own"].isNotNull()), zero, add)
+
+    def add(state: Column, step: Column) -> Column:
+        start = state["at"] + step["gap"]
+        return F.struct((start + step["own"]).alias("at"), F.array_append(state["out"], start).alias("out"))
+
+    def moved(placed: Column) -> Column:
+        follow = lambda state, own: F.struct((state["at"] + own["at"]).alias("at"), F.array_append(state["out"], state["at"]).alias("out"))
+        firsts = F.aggregate(placed, zero, follow)["out"]
+        return F.flatten(F.zip_with(placed, firsts, lambda own, first: F.transform(own["out"], lambda x: x + first)))
+
+    return _once(F.transform(pieces, piece), moved)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Valid spans of one kind: start, rank of the kind, end, kind, score."""
     pattern = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
-    between = F.split(text, pattern, -1)
     rank = list(PATTERNS).index(kind)
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["between"])
-        end = start + F.length(pair["found"])
-        return F.struct(end.alias("at"), F.array_append(state["out"], F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"))).alias("out"))
-
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found"))
-    placed = F.aggregate(pairs, zero, place, lambda state: state["out"])
-
     def scored(span: Column) -> Column:
-        before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat_ws(" ", text.substr(before + 1, span["start"] - before), text.substr(span["end"] + 1, F.lit(CONTEXT_CHARS)))
+        around = F.concat_ws(" ", F.right(span["before"], F.lit(CONTEXT_CHARS)), F.left(span["after"], F.lit(CONTEXT_CHARS)))
         bonus = F.when(F.lower(around).rlike(rf"\b(?:{CONTEXT[kind]})"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(
-            span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"),
+            span["start"].alias("start"), F.lit(rank).alias("rank"), (span["start"] + F.length(span["value"])).alias("end"),
             F.lit(kind).alias("kind"), (F.lit(BASE_SCORE[kind]) + bonus).alias("score"),
         )
 
-    valid = F.filter(placed, lambda span: _valid(kind, span["value"]))
+    def placed(match: Column) -> Column:
+        between, values = match["between"], match["found"]
+        return F.arrays_zip(
+            values.alias("value"), F.slice(between, F.lit(1), F.size(values)).alias("before"),
+            F.slice(between, F.lit(2), F.size(values)).alias("after"), _starts(between, values).alias("start"),
+        )
+
+    matched = F.struct(found.alias("found"), F.split(text, pattern, -1).alias("between"))
+    valid = F.filter(_once(matched, placed), lambda span: _valid(kind, span["value"]))
     return F.when(text.rlike(pattern), F.transform(valid, scored)).otherwise(nothing)
 
 
