@@ -1,7 +1,6 @@
 """The ingest jobs: topic records and feed archives into the fact, rejects and lookup tables.
 
-Layout under the job's root folder, every table partitioned by ``writer`` and
-``batch_id``:
+Tables under the job's root folder, each row with its ``writer`` and ``batch_id``:
 
 * ``events``       accepted rows: partition, offset, timestamp and the nine
                    event columns; the first three give the arrival order;
@@ -13,16 +12,18 @@ Layout under the job's root folder, every table partitioned by ``writer`` and
 
 A batch first drops records that are stored already, whatever their order of
 arrival, so rerunning the same input writes nothing.  Only stored batches whose
-offsets overlap the new ones are read for that.  The offsets are written last:
-a batch that failed part-way is redone under the same number and overwrites its
-own partitions.  Lookups are resolved on read (distinct sets, latest name per
-key), so batch partitions never need rewriting.  In the same way a rejected
-record that a later recovery stored as an event is left out of the rejects.
+offsets overlap the new ones are read for that.  All tables show a batch at
+once, when it is complete: a batch that failed part-way leaves no trace, and of
+two jobs that store the same records at once, the later one looks again.
+Lookups are resolved on read (distinct sets, latest name per key), so batches
+never need rewriting.  In the same way a rejected record that a later recovery
+stored as an event is left out of the rejects.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from pagepulse.functions.time import parse_zoned_time
 from pagepulse.operators import ingest, lookups
 from pagepulse.schema import EVENT_SCHEMA, FLAT_FIELDS
-from pagepulse.sources import feed, store
+from pagepulse.sources import feed, manifest, store
 
 RECOVERY_WRITER = "recovery"
 
@@ -46,13 +47,12 @@ OFFSETS_SCHEMA = T.StructType(
 
 
 def finished_batches(spark: SparkSession, root: str) -> DataFrame:
-    """``writer, batch_id`` of every batch whose tables are all written."""
-    return store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA).select("writer", "batch_id").distinct()
+    """``writer, batch_id`` of every stored batch."""
+    return spark.createDataFrame(store.list_batches(spark, root), "writer string, batch_id bigint")
 
 
 def next_batch_id(spark: SparkSession, root: str, writer: str = store.BATCH_WRITER) -> int:
-    last = finished_batches(spark, root).filter(F.col("writer") == writer).agg(F.max("batch_id")).first()[0]
-    return 0 if last is None else int(last) + 1
+    return max((number for name, number in store.list_batches(spark, root) if name == writer), default=-1) + 1
 
 
 def new_records(records: DataFrame, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def new_records(records: DataFrame, root: str) -> DataFrame:
     spark = records.sparkSession
     spans = records.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
     overlapping = (
-        store.read_batches(spark, f"{root}/offsets", OFFSETS_SCHEMA)
+        store.read_batches(spark, root, "offsets", OFFSETS_SCHEMA)
         .join(spans, "partition")
         .filter((F.col("lowest") <= F.col("high")) & (F.col("highest") >= F.col("low")))
         .select("writer", "batch_id")
@@ -72,22 +72,27 @@ def new_records(records: DataFrame, root: str) -> DataFrame:
     return records.join(seen, ["partition", "offset"], "left_anti").select(*records.columns)
 
 
-def write_ingest_batch(classified: DataFrame, root: str, batch_id: int, writer: str = store.BATCH_WRITER) -> None:
-    """Write one classified batch to every table of the layout."""
-
-    def write(rows: DataFrame, name: str) -> None:
-        store.write_batch(rows, f"{root}/{name}", batch_id, writer)
-
+def write_ingest_batch(
+    classified: DataFrame,
+    root: str,
+    batch_id: int,
+    writer: str = store.BATCH_WRITER,
+    after: manifest.Version | None = None,
+    **more: DataFrame,
+) -> bool:
+    """Write one classified batch, and any more tables, to the tables under ``root``."""
     accepted = classified.filter(F.col("reason").isNull())
     facts = accepted.select("partition", "offset", "timestamp", *FLAT_FIELDS)
-    write(facts, "events")
     rejects = classified.filter(F.col("reason").isNotNull())
-    write(rejects.select("partition", "offset", "timestamp", F.col("text").alias("value"), "reason"), "rejects")
-    write(lookups.domain_pages(accepted), "domain_pages")
-    write(lookups.page_ids(accepted), "page_ids")
-    write(latest_by_arrival(facts), "user_pages")
-    offsets = classified.groupBy("partition").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
-    write(offsets, "offsets")
+    tables = {
+        "events": facts,
+        "rejects": rejects.select("partition", "offset", "timestamp", F.col("text").alias("value"), "reason"),
+        "domain_pages": lookups.domain_pages(accepted),
+        "page_ids": lookups.page_ids(accepted),
+        "user_pages": latest_by_arrival(facts),
+        "offsets": classified.groupBy("partition").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest")),
+    }
+    return store.write_batch(tables | more, root, batch_id, writer, after)
 
 
 def ingest_topic_batch(records: DataFrame, root: str) -> int | None:
@@ -97,19 +102,22 @@ def ingest_topic_batch(records: DataFrame, root: str) -> int | None:
     (memory and disk, recomputed from its lineage if an executor is lost) and
     feeds every table write.
     """
-    return _write_next_batch(ingest.classify_records(new_records(records, root)), root, store.BATCH_WRITER)
+    return _write_next_batch(records.sparkSession, lambda: ingest.classify_records(new_records(records, root)), root, store.BATCH_WRITER)
 
 
-def _write_next_batch(classified: DataFrame, root: str, writer: str) -> int | None:
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if classified.isEmpty():
-            return None
-        batch_id = next_batch_id(classified.sparkSession, root, writer)
-        write_ingest_batch(classified, root, batch_id, writer)
-        return batch_id
-    finally:
-        classified.unpersist()
+def _write_next_batch(spark: SparkSession, find: Callable[[], DataFrame], root: str, writer: str) -> int | None:
+    """Store what ``find`` finds; find it again if another batch was stored meanwhile."""
+    while True:
+        before = manifest.read_version(spark, root)
+        classified = find().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if classified.isEmpty():
+                return None
+            batch_id = next_batch_id(spark, root, writer)
+            if write_ingest_batch(classified, root, batch_id, writer, before):
+                return batch_id
+        finally:
+            classified.unpersist()
 
 
 def recover_rejected_events(spark: SparkSession, root: str) -> int | None:
@@ -118,9 +126,13 @@ def recover_rejected_events(spark: SparkSession, root: str) -> int | None:
     They become events of a recovery batch and leave the rejects.  Returns the
     batch id, or None when nothing can be recovered, as in a rerun.
     """
-    untimely = read_rejects(spark, root).filter(F.col("reason") == "bad_event_time")
-    again = ingest.classify_records(untimely.select("partition", "offset", "timestamp", "value"), parse_zoned_time)
-    return _write_next_batch(again.filter(F.col("reason").isNull()), root, RECOVERY_WRITER)
+
+    def recoverable() -> DataFrame:
+        untimely = read_rejects(spark, root).filter(F.col("reason") == "bad_event_time")
+        again = ingest.classify_records(untimely.select("partition", "offset", "timestamp", "value"), parse_zoned_time)
+        return again.filter(F.col("reason").isNull())
+
+    return _write_next_batch(spark, recoverable, root, RECOVERY_WRITER)
 
 
 def archive_writer(path: str) -> str:
@@ -190,7 +202,7 @@ PAGE_ID_SCHEMA = T.StructType(
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/events", FACT_SCHEMA)
+    return store.read_batches(spark, root, "events", FACT_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -198,18 +210,17 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     recovered = (
         read_facts(spark, root)
         .filter(F.col("writer") == RECOVERY_WRITER)
-        .join(finished_batches(spark, root), ["writer", "batch_id"], "left_semi")
         .select("partition", "offset")
     )
-    return store.read_batches(spark, f"{root}/rejects", REJECT_SCHEMA).join(recovered, ["partition", "offset"], "left_anti")
+    return store.read_batches(spark, root, "rejects", REJECT_SCHEMA).join(recovered, ["partition", "offset"], "left_anti")
 
 
 def read_domain_pages(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/domain_pages", DOMAIN_PAGE_SCHEMA).select("domain", "url").distinct()
+    return store.read_batches(spark, root, "domain_pages", DOMAIN_PAGE_SCHEMA).select("domain", "url").distinct()
 
 
 def read_page_ids(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/page_ids", PAGE_ID_SCHEMA).select("page_id", "url").distinct()
+    return store.read_batches(spark, root, "page_ids", PAGE_ID_SCHEMA).select("page_id", "url").distinct()
 
 
 def latest_by_arrival(rows: DataFrame) -> DataFrame:
@@ -233,5 +244,5 @@ def latest_by_arrival(rows: DataFrame) -> DataFrame:
 
 def read_user_pages(spark: SparkSession, root: str) -> DataFrame:
     """The resolved user pages: one row per key, the last arrival's name."""
-    rows = store.read_batches(spark, f"{root}/user_pages", USER_PAGE_ROW_SCHEMA)
+    rows = store.read_batches(spark, root, "user_pages", USER_PAGE_ROW_SCHEMA)
     return latest_by_arrival(rows).select("user_id", "user_text", "url", "date")

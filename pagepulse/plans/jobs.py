@@ -299,7 +299,9 @@ def run_compact_user_pages(spark, folder):
 
 def run_upsert_user_pages(spark, folder):
     root = new_work_dir(spark, "user-pages")
-    return maintenance.upsert_user_pages(read_user_pages(spark, folder), read_events(spark, folder), root)
+    columns = ("user_id", "user_text", "url", "date", "seq")
+    rows = read_user_pages(spark, folder).select(*columns).unionByName(read_events(spark, folder).select(*columns))
+    return maintenance.upsert_user_pages(rows, root)
 
 
 def run_refresh_hourly_reports(spark, folder, as_of=DEFAULT_AS_OF):

@@ -1,11 +1,14 @@
 """Maintenance of the stored lookup tables.
 
-Merges and compactions write a complete new version of the table, never over
-their own input; readers switch to it only once its write has committed.
+Lookups are stored in buckets.  A merge writes the buckets anew into which its
+rows fall and leaves all other files as they are; readers switch once it has
+committed.  Compactions write complete new versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +16,10 @@ from pyspark.sql import types as T
 from pagepulse.operators import lookups
 from pagepulse.plans import ingest_job
 from pagepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from pagepulse.sources import store
+from pagepulse.sources import manifest, store
+
+# A new table's days have one bucket for so many shuffle partitions of the session.
+PARTITIONS_OF_A_BUCKET = 16
 
 # Rows of the merged user pages carry what orders them: arrivals of the topic
 # come after stored rows, which go by seq.
@@ -37,22 +43,41 @@ def compact_user_pages(stored: DataFrame, root: str) -> DataFrame:
     return stored.sparkSession.read.parquet(path)
 
 
-def upsert_user_pages(stored: DataFrame, events: DataFrame, root: str) -> DataFrame:
-    """Merge new events into the user pages and write the result as a new version."""
-    path = store.write_new_version(lookups.merge_user_pages(stored, events), root)
-    return stored.sparkSession.read.parquet(path)
+def upsert_user_pages(rows: DataFrame, root: str) -> DataFrame:
+    """Merge rows (stored user pages or events) into the user pages at ``root``.
+
+    Buckets are parts of days: events are mostly new, so old days keep their files.
+    """
+    columns = rows.select("user_id", "date", "url", "user_text", "seq")
+    _merge_user_pages(columns, root, ["seq", "user_text"])
+    found = manifest.read_buckets(rows.sparkSession, root, columns.schema)
+    return found.select("user_id", "user_text", "url", "date", "seq")
+
+
+def _merge_user_pages(rows: DataFrame, root: str, order: list[str]) -> None:
+    buckets = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_OF_A_BUCKET)
+    day = F.date_format("date", "yyyyMMdd")
+    manifest.merge_buckets(rows, root, ["user_id", "date", "url"], _latest_by(order), day, buckets)
+
+
+def _once(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.dropDuplicates(keys)
+
+
+def _latest_by(order: list[str]) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """Keep of every key its greatest row by the order columns, nulls first."""
+    last = F.max(F.struct(*order)).alias("last")
+    return lambda rows, keys: rows.groupBy(*keys).agg(last).select(*keys, "last.*")
 
 
 def upsert_set(events: DataFrame, columns: list[str], root: str) -> DataFrame:
     """Merge the distinct ``columns`` of events into the set stored at ``root``.
 
-    The union is deduplicated as a whole, so applying the same events twice
-    leaves the same set.
+    Applying the same events twice leaves the same set.
     """
-    new = events.select(*columns)
-    merged = store.read_current(events.sparkSession, root, new.schema).unionByName(new).distinct()
-    store.write_new_version(merged, root)
-    return store.read_current(events.sparkSession, root, new.schema)
+    new = events.select(*columns).distinct()
+    manifest.merge_buckets(new, root, columns, _once)
+    return manifest.read_buckets(events.sparkSession, root, new.schema)
 
 
 def compact_event_history(events: DataFrame, path: str) -> DataFrame:
@@ -67,21 +92,11 @@ def compact_event_history(events: DataFrame, path: str) -> DataFrame:
     return events.sparkSession.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
-def latest_user_pages(rows: DataFrame) -> DataFrame:
-    """One row per (user_id, date, url): the last one by ``ARRIVAL_ORDER``, nulls first."""
-    return (
-        rows.groupBy("user_id", "date", "url")
-        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"))
-        .select("user_id", "date", "url", "last.*")
-        .select(*MERGED_USER_PAGE_SCHEMA.names)
-    )
-
-
 def merge_lookups(root: str, events: DataFrame, user_pages: DataFrame) -> None:
     """Fold stored events, stored user pages and all new ingest batches into the lookups under ``root``.
 
-    Each lookup gets a new version.  The folded batches are listed last, so a
-    later merge reads only newer ones, and a merge that failed is safely redone.
+    The folded batches are listed last, so a later merge reads only newer ones,
+    and a merge that failed is safely redone.
     """
     spark = events.sparkSession
     folded = store.read_current(spark, f"{root}/lookups/folded", FOLDED_SCHEMA)
@@ -94,12 +109,15 @@ def merge_lookups(root: str, events: DataFrame, user_pages: DataFrame) -> None:
     }
     for name, (schema, batches) in LOOKUPS.items():
         target = f"{root}/lookups/{name}"
-        streamed = store.read_batches(spark, f"{root}/{batches}", schema).join(fresh, ["writer", "batch_id"], "left_semi")
-        merged = store.read_current(spark, target, schema)
+        streamed = store.read_batches(spark, root, batches, schema).join(fresh, ["writer", "batch_id"], "left_semi")
+        new = spark.createDataFrame([], schema)
         for part in (streamed, given[name]):
             known = [c for c in schema.names if c in part.columns]
-            merged = merged.unionByName(part.select(*known), allowMissingColumns=True)
-        store.write_new_version(latest_user_pages(merged) if name == "pages_by_userid" else merged.distinct(), target)
+            new = new.unionByName(part.select(*known), allowMissingColumns=True)
+        if name == "pages_by_userid":
+            _merge_user_pages(new, target, ARRIVAL_ORDER)
+        else:
+            manifest.merge_buckets(new.distinct(), target, schema.names, _once)
     store.write_new_version(folded.unionByName(fresh), f"{root}/lookups/folded")
 
 
@@ -110,5 +128,5 @@ def read_lookups(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name, (schema, _) in LOOKUPS.items():
         values = [(F.col(c) if c in schema.names else F.lit(None).cast(t)).alias(c) for c, t in columns.items()]
-        parts.append(store.read_current(spark, f"{root}/lookups/{name}", schema).select(F.lit(name).alias("lookup"), *values))
+        parts.append(manifest.read_buckets(spark, f"{root}/lookups/{name}", schema).select(F.lit(name).alias("lookup"), *values))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

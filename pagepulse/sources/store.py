@@ -9,17 +9,21 @@ rewrites are idempotent:
 * versioned tables, where every merge writes a complete new version folder
   and readers take the newest version whose write committed, so a reader never
   sees a half-written table and the input of a merge is never overwritten;
-* batch-partitioned tables, where a batch overwrites its own partition, named
-  by its writer and number, so a replayed batch leaves the table unchanged, and
-  keys are resolved on read.
+* batch tables, where a batch, named by its writer and number, writes its rows
+  of all tables into new folders and then lists them in a log (see
+  ``manifest``); a repeated batch replaces its rows, and keys are resolved on read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagepulse.sources import manifest
+
 SLOT_COLUMN = "slot"
 VERSION_PREFIX = "version="
 BATCH_WRITER = "batch"
@@ -108,29 +112,37 @@ def write_new_version(rows: DataFrame, root: str) -> str:
     return path
 
 
-# ---------------------------------------------------------------- batch partitions
+# ---------------------------------------------------------------- batches
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int, writer: str = BATCH_WRITER) -> None:
-    """Overwrite one writer's ``batch_id`` partition of a batch-partitioned table.
+def write_batch(
+    tables: dict[str, DataFrame], root: str, batch_id: int, writer: str = BATCH_WRITER, after: manifest.Version | None = None
+) -> bool:
+    """Write one batch of a writer to several tables, which all show it at once.
 
-    Writers number their batches on their own, so each has partitions of its own.
+    It replaces what the same batch wrote before.  Writers number their batches
+    on their own.  With ``after`` nothing changes and the result is False if
+    anybody has committed since that version.
     """
-    (
-        rows.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint")})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("writer", "batch_id")
-        .parquet(root)
-    )
+    run, spark = uuid.uuid4().hex, None
+    for name, rows in tables.items():
+        spark = rows.sparkSession
+        marked = rows.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint")})
+        marked.write.parquet(f"{root}/{name}/{run}")
+    return manifest.commit(spark, root, {f"{name}/{writer}/{batch_id}": f"{name}/{run}" for name in tables}, after)
+
+
+def list_batches(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """Writer and number of every batch that shows."""
+    found = {tuple(piece.split("/")[1:]) for piece in manifest.read_version(spark, root).pieces}
+    return sorted((writer, int(batch_id)) for writer, batch_id in found)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batch partitions of a table, with their ``writer`` and ``batch_id``."""
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All batches of a table, with their ``writer`` and ``batch_id``."""
     full = T.StructType(
         [f for f in schema.fields if f.name not in ("writer", "batch_id")]
         + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]
     )
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    pieces = manifest.read_version(spark, root).pieces
+    return manifest.read_folders(spark, root, [folder for piece, folder in pieces.items() if piece.startswith(f"{name}/")], full)

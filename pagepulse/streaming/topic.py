@@ -6,9 +6,9 @@ Sources are any streaming DataFrame of topic-shaped records (``value``,
 the batch ingest's, applied per micro-batch or as stateless projections.
 
 * Ingest fans each micro-batch out to the fact, rejects and lookup tables
-  with ``foreachBatch``.  Every table is partitioned by query and micro-batch and
-  a batch overwrites its own partition, so a replayed batch changes nothing;
-  the checkpoint makes a restart resume after the last committed batch.
+  with ``foreachBatch``.  All tables show a micro-batch at once, and a replayed
+  one replaces itself; the checkpoint makes a restart resume after the last
+  committed batch.
 * Report streams aggregate by event time with a one-hour watermark in append
   mode, so a window is emitted once, when event time has passed it, and its
   state is then dropped.  Six-hour sliding windows are chained on the hourly
@@ -95,13 +95,12 @@ def stream_ingest_topic(records: DataFrame, root: str, checkpoint: str, trigger_
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ingest_job.write_ingest_batch(batch, root, batch_id, query_name(batch))
             counts = batch.agg(
                 F.count(F.lit(1)).alias("records"),
                 F.count_if(F.col("reason").isNull()).alias("accepted"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             )
-            store.write_batch(counts, f"{root}/counts", batch_id, query_name(batch))
+            ingest_job.write_ingest_batch(batch, root, batch_id, query_name(batch), counts=counts)
         finally:
             batch.unpersist()
 
@@ -110,7 +109,7 @@ def stream_ingest_topic(records: DataFrame, root: str, checkpoint: str, trigger_
 
 def ingest_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals of records read, accepted and rejected by a streaming ingest."""
-    counts = store.read_batches(spark, f"{root}/counts", COUNTS_SCHEMA)
+    counts = store.read_batches(spark, root, "counts", COUNTS_SCHEMA)
     return counts.agg(
         F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
         F.coalesce(F.sum("accepted"), F.lit(0)).cast("bigint").alias("accepted"),
@@ -135,12 +134,11 @@ def stream_feed_capture(frames: DataFrame, root: str, checkpoint: str, trigger_o
     kept = feed.capture_feed_to_topic(frames)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = query_name(batch)
-        store.write_batch(batch, f"{root}/captured", batch_id, writer)
-        stored = store.read_batches(batch.sparkSession, f"{root}/captured", CAPTURED_SCHEMA).filter(
-            (F.col("batch_id") == batch_id) & (F.col("writer") == writer)
-        )
-        store.write_batch(sinks.topic_rows(stored), f"{root}/topic", batch_id, writer)
+        batch.persist()
+        try:
+            store.write_batch({"captured": batch, "topic": sinks.topic_rows(batch)}, root, batch_id, query_name(batch))
+        finally:
+            batch.unpersist()
 
     return _run(kept.writeStream.foreachBatch(write), checkpoint, trigger_once)
 
@@ -155,7 +153,7 @@ CAPTURED_SCHEMA = T.StructType(
 
 
 def captured_frames(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/captured", CAPTURED_SCHEMA).drop("writer", "batch_id")
+    return store.read_batches(spark, root, "captured", CAPTURED_SCHEMA).drop("writer", "batch_id")
 
 
 # ---------------------------------------------------------------- report streams
@@ -198,7 +196,7 @@ def stream_hourly_domains(records: DataFrame, root: str, checkpoint: str, trigge
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store.write_batch(batch, f"{root}/hourly", batch_id, query_name(batch))
+            store.write_batch({"hourly": batch}, root, batch_id, query_name(batch))
             packed = batch.groupBy("time_start", "time_end").agg(
                 F.map_from_entries(F.collect_list(F.struct("domain", "count"))).cast(DOMAIN_MAP_TYPE).alias("statistics")
             )
@@ -210,7 +208,7 @@ def stream_hourly_domains(records: DataFrame, root: str, checkpoint: str, trigge
 
 
 def hourly_rows(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_batches(spark, f"{root}/hourly", HOURLY_SCHEMA).drop("writer", "batch_id")
+    return store.read_batches(spark, root, "hourly", HOURLY_SCHEMA).drop("writer", "batch_id")
 
 
 def stream_bot_domains(records: DataFrame, root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
