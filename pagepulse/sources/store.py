@@ -116,20 +116,27 @@ def write_new_version(rows: DataFrame, root: str) -> str:
 
 
 def write_batch(
-    tables: dict[str, DataFrame], root: str, batch_id: int, writer: str = BATCH_WRITER, after: manifest.Version | None = None
+    tables: dict[str, DataFrame],
+    root: str,
+    batch_id: int,
+    writer: str = BATCH_WRITER,
+    after: manifest.Version | None = None,
+    notes: dict[str, str] | None = None,
 ) -> bool:
     """Write one batch of a writer to several tables, which all show it at once.
 
     It replaces what the same batch wrote before.  Writers number their batches
     on their own.  With ``after`` nothing changes and the result is False if
-    anybody has committed since that version.
+    anybody has committed since that version.  ``notes`` are short texts about the
+    batch, kept in the log under names that no table has.
     """
     run, spark = uuid.uuid4().hex, None
     for name, rows in tables.items():
         spark = rows.sparkSession
         marked = rows.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint")})
         marked.write.parquet(f"{root}/{name}/{run}")
-    return manifest.commit(spark, root, {f"{name}/{writer}/{batch_id}": f"{name}/{run}" for name in tables}, after)
+    listed = {name: f"{name}/{run}" for name in tables} | (notes or {})
+    return manifest.commit(spark, root, {f"{name}/{writer}/{batch_id}": value for name, value in listed.items()}, after)
 
 
 def list_batches(spark: SparkSession, root: str) -> list[tuple[str, int]]:
@@ -138,11 +145,14 @@ def list_batches(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     return sorted((writer, int(batch_id)) for writer, batch_id in found)
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """All batches of a table, with their ``writer`` and ``batch_id``."""
+def read_batches(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, wanted: list[tuple[str, int]] | None = None
+) -> DataFrame:
+    """All batches of a table, or the ``wanted`` ones, with their ``writer`` and ``batch_id``."""
     full = T.StructType(
         [f for f in schema.fields if f.name not in ("writer", "batch_id")]
         + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]
     )
     pieces = manifest.read_version(spark, root).pieces
-    return manifest.read_folders(spark, root, [folder for piece, folder in pieces.items() if piece.startswith(f"{name}/")], full)
+    names = [p for p in pieces if p.startswith(f"{name}/")] if wanted is None else [f"{name}/{by}/{i}" for by, i in wanted]
+    return manifest.read_folders(spark, root, [pieces[p] for p in names if p in pieces], full)

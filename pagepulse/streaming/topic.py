@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from pagepulse.operators import ingest
 from pagepulse.plans import ingest_job
-from pagepulse.schema import BOT_STAT_TYPE, DOMAIN_MAP_TYPE, FEED_SCHEMA, TOP_USER_TYPE, TOPIC_SCHEMA
+from pagepulse.schema import BOT_STAT_TYPE, DOMAIN_MAP_TYPE, FEED_SCHEMA, TOPIC_SCHEMA
 from pagepulse.session import ensure_utc
 from pagepulse.sources import feed, sinks, store
 
@@ -59,7 +58,7 @@ def read_frame_stream(spark: SparkSession, path: str, fmt: str = "parquet", **op
     return spark.readStream.schema(FEED_SCHEMA).format(fmt).options(**options).load(path)
 
 
-def _run(writer, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -104,7 +103,7 @@ def stream_ingest_topic(records: DataFrame, root: str, checkpoint: str, trigger_
         finally:
             batch.unpersist()
 
-    return _run(counted(records).writeStream.foreachBatch(write), checkpoint, trigger_once)
+    return run_stream(counted(records).writeStream.foreachBatch(write), checkpoint, trigger_once)
 
 
 def ingest_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +139,7 @@ def stream_feed_capture(frames: DataFrame, root: str, checkpoint: str, trigger_o
         finally:
             batch.unpersist()
 
-    return _run(kept.writeStream.foreachBatch(write), checkpoint, trigger_once)
+    return run_stream(kept.writeStream.foreachBatch(write), checkpoint, trigger_once)
 
 
 CAPTURED_SCHEMA = T.StructType(
@@ -204,7 +203,7 @@ def stream_hourly_domains(records: DataFrame, root: str, checkpoint: str, trigge
         finally:
             batch.unpersist()
 
-    return _run(hourly.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)
+    return run_stream(hourly.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)
 
 
 def hourly_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -233,42 +232,4 @@ def stream_bot_domains(records: DataFrame, root: str, checkpoint: str, trigger_o
         )
         store.write_snapshots(packed, f"{root}/a2")
 
-    return _run(sliding.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)
-
-
-def stream_top_users(records: DataFrame, root: str, checkpoint: str, k: int = TOP_K, trigger_once: bool = True) -> StreamingQuery:
-    """Six-hour top-``k`` creators, sliding hourly, stored as snapshots.
-
-    The stateful part keeps per (window, name) partials: count, first arrival
-    with its id, and titles with their arrival.  Each closed window is ranked
-    and packed in the micro-batch that emits it.
-    """
-    arrival = F.struct("timestamp", "partition", "offset")
-    hourly = accepted_stream(records).groupBy(F.window("date", "1 hour"), "user_text").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(arrival.alias("a"), F.col("user_id"))).alias("first"),
-        F.collect_list(F.struct(arrival.alias("a"), F.col("page_title"))).alias("titles"),
-    )
-    sliding = hourly.groupBy(F.window(F.window_time("window"), "6 hours", "1 hour").alias("w"), "user_text").agg(
-        F.sum("n").alias("n"),
-        F.min("first").alias("first"),
-        F.flatten(F.collect_list("titles")).alias("titles"),
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        order = Window.partitionBy("w").orderBy(F.desc("n"), F.asc("user_text"))
-        ranked = batch.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-        entry = F.struct(
-            F.col("user_text"),
-            F.col("first.user_id").alias("user_id"),
-            F.col("n").cast("bigint").alias("count"),
-            F.transform(F.sort_array("titles"), lambda t: t["page_title"]).alias("titles"),
-        )
-        packed = ranked.groupBy(F.col("w.start").alias("time_start"), F.col("w.end").alias("time_end")).agg(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct(F.col("rank"), entry.alias("e")))), lambda x: x["e"]
-            ).cast(T.ArrayType(TOP_USER_TYPE)).alias("statistics")
-        )
-        store.write_snapshots(packed, f"{root}/a3")
-
-    return _run(sliding.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)
+    return run_stream(sliding.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)

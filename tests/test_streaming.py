@@ -1,5 +1,6 @@
 """Streams equal batch on closed windows, survive restarts and ignore replays."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pagepulse.plans import ingest_job
 from pagepulse.schema import A2_SCHEMA, A3_SCHEMA
 from pagepulse.sources import store
 from pagepulse.sources.tables import scan_table
-from pagepulse.streaming import topic
+from pagepulse.streaming import refresh, topic
 
 from .compare import same_bag, spark_rows
 from .conftest import folder
@@ -52,12 +53,69 @@ def test_bot_and_top_user_streams_equal_batch(spark, scratch):
     records, src = _source(spark, scratch)
     root = os.path.join(scratch, "out")
     topic.stream_bot_domains(topic.read_topic_stream(spark, src + "/*"), root, root + "/ck2").awaitTermination()
-    topic.stream_top_users(topic.read_topic_stream(spark, src + "/*"), root, root + "/ck3").awaitTermination()
+    refresh.stream_refresh_reports(topic.read_topic_stream(spark, src + "/*"), root + "/all", root + "/ck3").awaitTermination()
     events = ingest.arrival_seq(ingest.accepted_events(records))
     bots = reports.sliding_bot_snapshots(events).filter(F.size("statistics") > 0)
     assert same_bag(spark_rows(store.read_snapshots(spark, root + "/a2", A2_SCHEMA)), spark_rows(bots))
     tops = reports.sliding_top_user_snapshots(events)
-    assert same_bag(spark_rows(store.read_snapshots(spark, root + "/a3", A3_SCHEMA)), spark_rows(tops))
+    assert same_bag(spark_rows(store.read_snapshots(spark, root + "/all/a3", A3_SCHEMA)), spark_rows(tops))
+    hours = {r["time_start"]: r["statistics"] for r in reports.pack_domain_map(events).collect()}
+    lists = {r["time_end"]: r["statistics"] for r in bots.collect()}
+    published = refresh.published_reports(spark, root + "/all").collect()
+    assert len(published) == tops.count()
+    for r in published:
+        assert r["domain_counts"] == hours.get(r["time_end"] - dt.timedelta(hours=1), {})
+        assert r["bot_counts"] == lists.get(r["time_end"], [])
+
+
+def test_late_events_are_recorded_and_reach_no_report(spark, scratch):
+    # Events made up for the test: hour and minute, one batch each row of the list.
+    batches = [["10:05", "11:30"], ["10:50", "13:20"], ["10:59", "11:59", "13:00"], ["18:00"], ["12:01", "23:00"]]
+    at = dt.datetime(2026, 3, 10)
+    stored, latest, late, want = [], None, [], {}
+    for number, times in enumerate(batches):
+        rows, seen = [], latest
+        for i, text in enumerate(times):
+            hour, minute = map(int, text.split(":"))
+            when = at + dt.timedelta(hours=hour, minutes=minute)
+            payload = FUTURE.replace("2999-01-01T00:00:00Z", when.strftime("%Y-%m-%dT%H:%M:%SZ")).replace('"Z"', f'"{text}"')
+            rows.append((bytearray(payload.encode()), number, i, at))
+            if seen and when.replace(minute=0) + dt.timedelta(hours=1) <= seen - dt.timedelta(hours=1):
+                late.append(text)
+            else:
+                stored.append((when, text))
+            latest = max(latest or when, when)
+        frame = spark.createDataFrame(rows, "value binary, partition int, offset bigint, timestamp timestamp")
+        frame.coalesce(1).write.parquet(f"{scratch}/src/{number}")
+        os.utime(next(e.path for e in os.scandir(f"{scratch}/src/{number}") if e.name.endswith(".parquet")), (number + 1, number + 1))
+
+    def follow(**options):
+        source = topic.read_topic_stream(spark, f"{scratch}/src/*", maxFilesPerTrigger=1)
+        return refresh.stream_refresh_reports(source, f"{scratch}/out", f"{scratch}/ck", **options)
+
+    first = follow(trigger_once=False)
+    while not first.recentProgress:
+        first.awaitTermination(0.2)
+    first.stop()
+    follow().awaitTermination()
+    assert late and sorted(r["page_title"] for r in refresh.late_events(spark, f"{scratch}/out").collect()) == sorted(late)
+    for end in range(11, 23):
+        end = at + dt.timedelta(hours=end)
+        titles = [t for when, t in stored if end - dt.timedelta(hours=6) <= when < end]
+        if titles:
+            want[end] = sorted(titles)
+    found = refresh.published_reports(spark, f"{scratch}/out").collect()
+    assert {r["time_end"]: sorted(r["top_users"][0]["titles"]) for r in found} == want
+
+
+def test_closed_windows_leave_the_state(spark, scratch):
+    _, src = _source(spark, scratch, "sf0.001")
+    root = os.path.join(scratch, "out")
+    stream = topic.read_topic_stream(spark, src + "/*")
+    topic.stream_hourly_domains(stream, root, root + "/ck").awaitTermination()
+    assert topic.hourly_rows(spark, root).count() > 0
+    state = spark.read.format("statestore").load(root + "/ck").select("key.window.start").collect()
+    assert [r["start"].year for r in state] == [2999]
 
 
 def test_ingest_stream_restarts_without_loss_or_repeats(spark, scratch):
