@@ -57,22 +57,23 @@ def looks_like_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
-def payload_fields(parsed: Column) -> Column:
+def payload_values(parsed: Column) -> Column:
+    """Struct of the values that jobs read, as variants, and of the objects that hold them; each is looked up once."""
+    paths = {name: path for name, (path, _) in PAYLOAD_FIELDS.items()} | {"meta": "meta", "performer": "performer"}
+    return F.struct(*(F.try_variant_get(parsed, f"$[0].{path}", "variant").alias(name) for name, path in paths.items()))
+
+
+def payload_fields(values: Column) -> Column:
     """Struct of the fields that jobs read, null where absent or of another JSON type.
 
-    ``misfit`` tells whether any of them has a value of another type.
+    ``values`` comes from ``payload_values``.  ``misfit`` tells whether any field
+    has a value of another type.
     """
     fields, misfit = [], F.lit(False)
-    for name, (path, kind) in PAYLOAD_FIELDS.items():
-        found = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{path}", "variant"))
+    for name, (_, kind) in PAYLOAD_FIELDS.items():
+        found = F.schema_of_variant(values[name])
         fits = found == kind.upper()
-        fields.append(F.when(fits, F.try_variant_get(parsed, f"$[0].{path}", kind)).alias(name))
+        fields.append(F.when(fits, F.try_variant_get(values[name], "$", kind)).alias(name))
         misfit = misfit | F.coalesce(~fits & (found != "VOID"), F.lit(False))
-
-    def there(path: str) -> Column:
-        found = F.try_variant_get(parsed, f"$[0].{path}", "variant")
-        return found.isNotNull() & ~F.is_variant_null(found)
-
-    return F.struct(
-        *fields, misfit.alias("misfit"), there("meta").alias("has_meta"), there("performer").alias("has_performer")
-    )
+    there = lambda name: values[name].isNotNull() & ~F.is_variant_null(values[name])
+    return F.struct(*fields, misfit.alias("misfit"), there("meta").alias("has_meta"), there("performer").alias("has_performer"))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.functions.payload import holds_one_value, looks_like_object, parse_value, payload_fields, payload_text
+from pagepulse.functions.payload import holds_one_value, looks_like_object, parse_value, payload_fields, payload_text, payload_values
 from pagepulse.functions.time import hour_of_day, parse_event_time
 from pagepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, FLAT_FIELDS
 
@@ -41,9 +41,9 @@ REJECT_REASONS = [
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``text`` (the value as a string), ``valid`` (it is one JSON value) and ``j`` (fields of an object).
 
-    Parse and fields are produced by one-row generators: filters on them then
-    stay above instead of being pushed below with the parse inlined into every
-    condition, so each payload is parsed exactly once.
+    Parse, values and fields are produced by one-row generators: filters on them
+    then stay above instead of being pushed below with the parse inlined into
+    every condition, so each payload is parsed and each value looked up once.
     """
     text = F.col("text")
     parsed = (
@@ -51,8 +51,10 @@ def decode_records(records: DataFrame) -> DataFrame:
         .withColumn("__parsed", F.explode(F.array(parse_value(text))))
         .withColumn("valid", holds_one_value(F.col("__parsed"), text))
     )
-    fields = F.when(F.col("valid") & looks_like_object(text), payload_fields(F.col("__parsed")))
-    return parsed.withColumn("j", F.explode(F.array(fields))).drop("__parsed")
+    values = F.when(F.col("valid") & looks_like_object(text), payload_values(F.col("__parsed")))
+    found = parsed.withColumn("__values", F.explode(F.array(values))).drop("__parsed")
+    fields = F.when(F.col("__values").isNotNull(), payload_fields(F.col("__values")))
+    return found.withColumn("j", F.explode(F.array(fields))).drop("__values")
 
 
 def _reason(j: Column, text: Column, date: Column) -> Column:
