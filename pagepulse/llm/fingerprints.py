@@ -47,7 +47,8 @@ def paragraph_sums(parts: Column) -> Column:
     def levels(hashed: Column) -> Column:
         """A level takes the paragraphs whose hash ends in so many zero bits."""
         taken = lambda level: F.filter(hashed, lambda x: x["level"].bitwiseAND(F.lit((1 << level) - 1)) == 0)
-        once = lambda level: F.transform(F.array(taken(level)), lambda own: level_sums(own, level))[0]
+        empty = F.array_repeat(F.lit(0).cast("long"), LANES_OF_A_LEVEL)
+        once = lambda level: F.transform(F.array(taken(level)), lambda own: F.when(F.size(own) > 0, level_sums(own, level)).otherwise(empty))[0]
         return F.concat(*(once(level) for level in range(LEVELS)))
 
     # The outer transform over one element hashes the paragraphs once, not once a level.
