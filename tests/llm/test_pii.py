@@ -93,3 +93,10 @@ def test_odd_rows_and_empty_table(spark):
     assert personal_data_report(odd.filter("doc_id = 8")).first()["spans"] == ""
     assert personal_data_report(odd).count() == odd.count()
     assert personal_data_report(empty_documents(spark)).count() == 0
+
+
+def test_places_hold_after_thousands_of_matches(spark):
+    # Numbers made up for the test; only the last one passes its check.
+    text = "12, " * 3000 + "4111 1111 1111 1111"
+    found = personal_data_report(documents(spark, [text])).first()
+    assert found["spans"] == f"card:{4 * 3000}:{len(text)}"
