@@ -167,22 +167,32 @@ def near_links(codes: DataFrame, radius: int = MAX_DISTANCE, large: int = LARGE_
     return shards.select("mask", "bits", "code", "item").mapInPandas(links, "a long, b long").distinct()
 
 
+def _components(coded: DataFrame, max_distance: int) -> DataFrame:
+    """Per fingerprint in ``coded``: code, group (the least code reachable over links) and component_id.
+
+    Fingerprints are linked by themselves, so rows without a doc_id connect others too.
+    """
+    codes = coded.groupBy("code").agg(F.min("doc_id").alias("least"))
+    linked = connected_components(near_links(codes.select("code", F.col("code").alias("item")), max_distance))
+    grouped = stored(
+        codes.join(linked, codes["code"] == linked["node"], "left").select(
+            "code", "least", F.coalesce("component", "code").alias("group")
+        ),
+        "groups",
+    )
+    return grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group").drop("least")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """doc_id, code (the fingerprint) and component_id, the least doc_id reachable over links.
 
     Documents link when their fingerprints differ in at most ``max_distance``
     bits.  Null and blank texts have fingerprint 0.  Rows that repeat are
-    returned as often as they come; rows without a doc_id get the component of
-    their fingerprint, null if no row there has an id.
+    returned as often as they come; rows without a doc_id link like any other,
+    and their component_id is null only if no row of the component has an id.
     """
     coded = stored(documents.select("doc_id", simhash(F.col("text"), shingle).alias("code")), "fingerprints")
-    codes = coded.groupBy("code").agg(F.min("doc_id").alias("item"))
-    links = near_links(codes.dropna(), max_distance)
-    components = connected_components(links)
-    named = codes.join(components, codes["item"] == components["node"], "left").select(
-        "code", F.coalesce("component", "item").alias("component_id")
-    )
-    return coded.join(named, "code").select("doc_id", "code", "component_id")
+    return coded.join(_components(coded, max_distance), "code").select("doc_id", "code", "component_id")
 
 
 def near_duplicate_report(documents: DataFrame, **options) -> DataFrame:
@@ -192,7 +202,22 @@ def near_duplicate_report(documents: DataFrame, **options) -> DataFrame:
     )
 
 
-def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that have a near duplicate with a smaller doc_id in their component."""
-    dropped = near_duplicates(documents, **options).filter("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``documents`` from each component of near duplicates: that with the smallest doc_id.
+
+    Of rows that share this doc_id one stays, and of components without any
+    doc_id one row as well.  The documents are stored with a number for each row,
+    so that rows which are equal in every column can be told apart.
+    """
+    numbered = stored(
+        documents.select(
+            F.struct("*").alias("document"),
+            simhash(F.col("text"), shingle).alias("code"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+        "numbered",
+    )
+    coded = numbered.select("document.doc_id", "code", "row")
+    first = coded.join(_components(coded, max_distance), "code").filter("doc_id <=> component_id")
+    kept = first.groupBy("group").agg(F.min("row").alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("document.*")

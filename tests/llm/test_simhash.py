@@ -4,8 +4,9 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
-from pagepulse.llm.simhash import keep_one_of_each, near_duplicate_report, near_links, text_simhash
+from pagepulse.llm.simhash import _components, keep_one_of_each, near_duplicate_report, near_links, text_simhash
 from tests.llm.rows import PROSE, documents, empty_documents, ids, odd_documents, table
 
 
@@ -76,8 +77,18 @@ def test_odd_rows_and_empty_table(spark):
     odd = odd_documents(spark)
     kept = keep_one_of_each(odd)
     assert kept.columns == odd.columns
-    # 3, 4 and 5 have no word; the repeated row stays as it came, and so does the row without an id.
-    assert ids(kept) == [1, 3, 6, 7, 8, 9, 9, None]
+    # 3, 4 and 5 have no word; the repeated row stays once, and the row without an id is like no other.
+    assert ids(kept) == [1, 3, 6, 7, 8, 9, None]
     assert near_duplicate_report(odd).count() == odd.count()
     assert near_duplicate_report(empty_documents(spark)).count() == 0
     assert text_simhash(None) == text_simhash(" \n") == 0
+
+
+def test_rows_without_ids_link_others_and_stay_once(spark):
+    codes = {1: 0, None: 0b111, 2: 0b111111}
+    rows = spark.createDataFrame([(i, c) for i, c in codes.items()], "doc_id long, code long")
+    assert {r["component_id"] for r in _components(rows, 3).collect()} == {1}
+    same = spark.createDataFrame([(None, PROSE), (None, PROSE), (4, PROSE + " again"), (4, PROSE)], "doc_id long, text string")
+    assert ids(keep_one_of_each(same.limit(2))) == [None]
+    kept = keep_one_of_each(same.filter(F.col("text") == PROSE))
+    assert ids(kept) == [4]
