@@ -43,6 +43,11 @@ def _files(spark: SparkSession, path: str):
     return jvm, place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def recent(numbers: list[int]) -> list[int]:
+    """Of all ascending numbers in a log, those from the last file that repeats all pieces."""
+    return numbers[max(0, len(numbers) - 1 - numbers[-1] % WHOLE_EVERY) :] if numbers else []
+
+
 def read_version(spark: SparkSession, root: str) -> Version:
     """The current state of the table at ``root``."""
     jvm, folder, fs = _files(spark, f"{root}/{LOG}")
@@ -50,7 +55,7 @@ def read_version(spark: SparkSession, root: str) -> Version:
         return Version()
     numbers = sorted(int(s.getPath().getName()) for s in fs.listStatus(folder) if s.getPath().getName().isdigit())
     pieces: dict[str, str] = {}
-    for number in numbers[max(0, len(numbers) - 1 - numbers[-1] % WHOLE_EVERY) :] if numbers else []:
+    for number in recent(numbers):
         stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, f"{number:012d}"))
         try:
             pieces |= json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))

@@ -14,7 +14,7 @@ from pagepulse.plans import ingest_job, maintenance
 from pagepulse.schema import FLAT_FIELDS
 from pagepulse.session import new_work_dir
 from pagepulse.sources.tables import read_events, read_user_pages, stream_path
-from pagepulse.streaming import topic
+from pagepulse.streaming import topic, transport
 
 
 def _ingest(spark, folder):
@@ -52,3 +52,11 @@ def run_stream_feed_capture(spark, folder):
     frames = topic.read_frame_stream(spark, stream_path(spark, folder, "feed_frames"))
     topic.stream_feed_capture(frames, root, root + "/_checkpoint").awaitTermination()
     return topic.captured_frames(spark, root).select("capture_id", "received_at", F.col("value"))
+
+
+def run_stream_topic_transport(spark, folder):
+    root = new_work_dir(spark, "stream-transport")
+    frames = topic.read_frame_stream(spark, stream_path(spark, folder, "feed_frames"))
+    transport.publish_feed(frames, root + "/topic", root + "/_publisher").awaitTermination()
+    transport.consume_topic(spark, root + "/topic", root, root + "/_consumer").awaitTermination()
+    return transport.consumed_records(spark, root)
