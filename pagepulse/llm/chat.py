@@ -53,7 +53,8 @@ def reply_paths(replies: DataFrame) -> DataFrame:
     Each round joins the table with itself and doubles the length of all path
     ends, so the number of rounds is the logarithm of the longest path.  A reply
     to a missing message starts a path of its own.  Messages whose replies run
-    in a circle have no root and no path.
+    in a circle have no root and no path, and neither have messages whose tree is
+    null (``format_conversations`` gives them a tree of their own).
     """
     nodes = replies.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known")).distinct()
@@ -88,9 +89,12 @@ def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
 
     ``replies`` has tree, node (unique in its tree), parent, role, text, score.
     Paths rank by their mean score, then by length, longer first, then by leaf.
+    Messages without a tree make up one tree together.
     Returns tree, branch (1 is the best), formatted, and loss_mask: the spans of
     ``formatted`` (code points, end exclusive) that hold the assistant's texts.
     """
+    # Joins never match a null, but they match structs that hold one.
+    replies = replies.withColumn("tree", F.struct(F.col("tree").alias("id")))
     order = Window.partitionBy("tree").orderBy(
         F.desc(F.col("score") / F.size("path")), F.desc(F.size("path")), "leaf"
     )
@@ -113,7 +117,7 @@ def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
 
     zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
     return grouped.select(
-        "tree",
+        F.col("tree.id").alias("tree"),
         "branch",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("formatted"),
         F.aggregate("turns", zero, advance, lambda state: state["mask"]).alias("loss_mask"),

@@ -119,8 +119,8 @@ def removed_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Texts count as UTF-8; null texts are empty.  Strings never cross documents
     and are judged on the texts as given.  Rows with one doc_id do not remove
-    each other's bytes.  Rows without a doc_id are left out.  ``length`` is at
-    least 28.
+    each other's bytes.  Rows without a doc_id neither lose bytes nor take any
+    from others.  ``length`` is at least 28.
     """
     spark = documents.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -131,6 +131,8 @@ def removed_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         path=new_work_dir(spark, "blocks"), compression="zstd"
     ).saveAsTable(table)
     blocks = spark.table(table)
+    # The files stay; only the name was needed, to tell the reader about the buckets.
+    spark.sql(f"DROP TABLE {table}")
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -245,9 +247,16 @@ def removed_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     a += size
                 yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return blocks.join(runs, "block", "left").mapInPandas(
+    named = blocks.join(runs, "block", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    return named.unionByName(
+        documents.filter("doc_id IS NULL").select(
+            F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(whole).cast("long").alias("n_bytes"),
+            F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), whole.alias("kept"),
+        )
+    )
 
 
 def repeat_report(documents: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -50,6 +50,8 @@ def test_transcripts_read_back(spark):
     rows = [(c, i, role, text) for c, own in turns.items() for i, (role, text) in enumerate(own)]
     rows += [(4, None, None, None), (4, 1, "assistant", "late"), (4, 1, "assistant", "late")]
     turns[4] = [("", ""), ("assistant", "late"), ("assistant", "late")]
+    turns[None] = [("user", "whose?"), ("assistant", "nobody's")]
+    rows += [(None, i, role, text) for i, (role, text) in enumerate(turns[None])]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     formatted = format_conversations(linear_replies(frame)).withColumns(
         {"back": read_turns(F.col("formatted")), "learned": learned_text(F.col("formatted"), F.col("loss_mask"))}

@@ -47,7 +47,8 @@ def test_passages_that_touch_overlap_or_cross_documents(spark):
 
 def test_odd_rows_and_empty_table(spark):
     rows = {r["doc_id"]: r for r in removed_bytes(odd_documents(spark)).collect()}
-    assert set(rows) == set(range(1, 10))
+    assert set(rows) == {*range(1, 10), None}
+    assert rows[None]["n_removed"] == 0 and rows[None]["kept"] == b"no id here"
     assert rows[1]["n_removed"] == 0 and rows[2]["n_removed"] == rows[2]["n_bytes"] == len(PROSE)
     assert rows[3]["n_bytes"] == rows[4]["n_bytes"] == 0
     assert rows[7]["n_removed"] == 0  # repeats inside one document stay
