@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.operators import aggregates, analytics, graph, ingest, lookups, models, reports
+from pagepulse.operators import aggregates, analytics, community, graph, ingest, lookups, models, reports
 from pagepulse.plans import export, ingest_job, maintenance, refresh
 from pagepulse.plans import requests as requests_plan
 from pagepulse.schema import FLAT_FIELDS
@@ -222,6 +222,27 @@ def run_event_lateness_profile(spark, folder):
     return analytics.event_lateness_profile(ingest.accepted_events(_topic(spark, folder)))
 
 
+def run_feed_outages(spark, folder):
+    records = _topic(spark, folder)
+    return analytics.feed_outages(records, ingest.accepted_events(records))
+
+
+def run_weekly_active_creators(spark, folder):
+    return community.weekly_active_creators(read_events(spark, folder))
+
+
+def run_cross_wiki_bursts(spark, folder):
+    return community.cross_wiki_bursts(read_events(spark, folder))
+
+
+def run_title_collisions(spark, folder):
+    return community.title_collisions(read_events(spark, folder))
+
+
+def run_missing_page_suggestions(spark, folder):
+    return community.missing_page_suggestions(read_events(spark, folder))
+
+
 def run_redelivery_audit(spark, folder):
     return analytics.redelivery_audit(read_events(spark, folder))
 
