@@ -47,14 +47,17 @@ def linear_replies(turns: DataFrame, conversation: str = "conv_id", turn: str =
     )
 
 
-def reply_paths(replies: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: tree, leaf, path (nodes in order) and score (their sum).
-
-    Each round joins the table with itself and doubles the length of all path
-    ends, so the number of rounds is the logarithm of the longest path.  A reply
-    to a missing message starts a path of its own.  Messages whose replies run
-    in a circle have no root and no path, and neither have messages whose tree is
-    null (``format_conversations`` gives them a tree of their own).
+def follow_replies(replies: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Length and score of the path from the root to each message, and jumps to the messages above it.
+
+    Returns the messages that hang from a root (tree, node, length, score as a
+    sum, leaf), and tables of tree, node, up, where ``up`` is 1, 2, 4, ...
+    messages above.  Each round joins the table with itself and doubles the
+    jump, so no path is ever stored and the number of rounds is the logarithm
+    of the longest one.  A reply to a missing message starts a path of its own.
+    Messages whose replies run in a circle have no root, and neither have
+    messages whose tree is null (``format_conversations`` gives them a tree of
+    their own).
     """
     nodes = replies.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known")).distinct()
@@ -63,25 +66,41 @@ def reply_paths(replies: DataFrame) -> DataFrame:
         nodes.join(known, ["tree", "parent"], "left")
         .join(answered.withColumn("answered", F.lit(True)), ["tree", "node"], "left")
         .select(
-            "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), F.array("node").alias("path"), "score",
+            "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).alias("length"), "score",
             F.col("answered").isNull().alias("leaf"),
         ),
-        "paths",
+        "replies",
     )
     rounds = max(1, ends.count()).bit_length()
-    rooted, open_ends = ends.filter("up IS NULL"), ends.filter("up IS NOT NULL")
+    rooted, open_ends, jumps = ends.filter("up IS NULL"), ends.filter("up IS NOT NULL"), []
     while rounds and open_ends.limit(1).count():
+        jumps.append(open_ends.select("tree", "node", "up"))
         above = rooted.unionByName(open_ends).select(
-            "tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("path").alias("path2"), F.col("score").alias("score2")
+            "tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("length").alias("length2"), F.col("score").alias("score2")
         )
         longer = open_ends.join(above, ["tree", "up"]).select(
-            "tree", "node", F.col("up2").alias("up"), F.concat("path2", "path").alias("path"),
+            "tree", "node", F.col("up2").alias("up"), (F.col("length") + F.col("length2")).alias("length"),
             (F.col("score") + F.col("score2")).alias("score"), "leaf",
         )
-        longer = stored(longer, "paths")
+        longer = stored(longer, "replies")
         rooted, open_ends = rooted.unionByName(longer.filter("up IS NULL")), longer.filter("up IS NOT NULL")
         rounds -= 1
-    return rooted.filter("leaf").select("tree", F.col("node").alias("leaf"), "path", "score")
+    return rooted.drop("up"), jumps
+
+
+def path_messages(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Every message from the root to the given leaves (tree, branch, node), with its place: 0 is the leaf, -1 the one above.
+
+    Every distance is one sum of powers of two, so taking each jump or leaving
+    it, the longest first, meets every message above a leaf once.
+    """
+    found = leaves.select("tree", "branch", "node", F.lit(0).alias("place"))
+    for level in reversed(range(len(jumps))):
+        stay = F.struct("node", "place")
+        jump = F.struct(F.col("up").alias("node"), (F.col("place") - (1 << level)).alias("place"))
+        both = F.when(F.col("up").isNull(), F.array(stay)).otherwise(F.array(stay, jump))
+        found = found.join(jumps[level], ["tree", "node"], "left").select("tree", "branch", F.inline(both))
+    return found
 
 
 def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -95,32 +114,30 @@ def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
     """
     # Joins never match a null, but they match structs that hold one.
     replies = replies.withColumn("tree", F.struct(F.col("tree").alias("id")))
-    order = Window.partitionBy("tree").orderBy(
-        F.desc(F.col("score") / F.size("path")), F.desc(F.size("path")), "leaf"
-    )
-    chosen = reply_paths(replies).withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches)
-    places = chosen.select("tree", "branch", F.posexplode("path").alias("place", "node"))
+    rooted, jumps = follow_replies(replies)
+    order = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), F.desc("length"), "node")
+    leaves = rooted.filter("leaf").withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches)
     head = F.concat(F.lit(START), F.replace(escape(F.coalesce("role", F.lit(""))), F.lit(":"), F.lit("\\c")), F.lit(COLON))
+    body = escape(F.coalesce("text", F.lit("")))
     written = replies.select(
-        "tree", "node", head.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"),
+        "tree", "node", F.concat(head, body, F.lit(END)).alias("line"), F.length(body).alias("body"),
         F.coalesce(F.col("role") == LEARNED_ROLE, F.lit(False)).alias("learned"),
     )
-    turns = F.array_sort(F.collect_list(F.struct("place", "head", "body", "learned")))
-    grouped = places.join(written, ["tree", "node"]).groupBy("tree", "branch").agg(turns.alias("turns"))
-
-    def advance(state: Column, t: Column) -> Column:
-        start = state["at"] + F.length(t["head"])
-        end = start + F.length(t["body"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        mask = F.when(t["learned"], F.array_append(state["mask"], span)).otherwise(state["mask"])
-        return F.struct((end + len(END)).alias("at"), mask.alias("mask"))
-
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
-    return grouped.select(
-        F.col("tree.id").alias("tree"),
-        "branch",
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("turns", zero, advance, lambda state: state["mask"]).alias("loss_mask"),
+    so_far = Window.partitionBy("tree", "branch").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("line")).over(so_far).cast("int") - len(END)
+    turn = F.struct("place", "line", (F.col("end") - F.col("body")).alias("start"), "end", "learned")
+    return (
+        path_messages(leaves, jumps)
+        .join(written, ["tree", "node"])
+        .withColumn("end", end)
+        .groupBy("tree", "branch")
+        .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+        .select(
+            F.col("tree.id").alias("tree"),
+            "branch",
+            F.array_join(F.col("turns.line"), "").alias("formatted"),
+            F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: F.struct(t["start"], t["end"])).alias("loss_mask"),
+        )
     )
 
 

@@ -63,11 +63,12 @@ def test_transcripts_read_back(spark):
 
 
 def test_long_conversation(spark):
-    frame = spark.range(3000).select(
+    turns = 100_000
+    frame = spark.range(turns).select(
         F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"), F.col("id").cast("string").alias("text")
     )
     back = format_conversations(linear_replies(frame)).select(read_turns(F.col("formatted"))).first()[0]
-    assert [int(t["text"]) for t in back] == list(range(3000))
+    assert [int(t["text"]) for t in back] == list(range(turns))
 
 
 def test_branches_rank_by_score(spark):
