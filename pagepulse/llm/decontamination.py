@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.session import stored
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Fingerprints of items as similar as that differ in 10 bits on average; 20 is over three deviations more.
@@ -138,15 +140,17 @@ class BenchmarkIndex:
         return [best[i] for i in sorted(best)]
 
 
-def benchmark_indexes(benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> list[BenchmarkIndex]:
-    """Indexes of at most about ``ITEMS_AT_ONCE`` items, so that tasks hold a bounded part of a benchmark of any size."""
+def benchmark_indexes(benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, at_once: int = ITEMS_AT_ONCE) -> Iterator[tuple[BenchmarkIndex, bool]]:
+    """Indexes of about ``at_once`` items each, made one at a time, and whether it is the last.
+
+    A benchmark of any size passes the driver and the tasks in parts of that size.
+    """
     items = benchmark.select("item_id", "text").dropna().distinct()
-    parts = -(-items.count() // ITEMS_AT_ONCE)
+    parts = -(-items.count() // at_once)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts)))
-    return [
-        BenchmarkIndex([tuple(r) for r in items.filter(part == i).orderBy("item_id", "text").collect()], min_similarity)
-        for i in range(parts)
-    ]
+    for i in range(parts):
+        rows = items.filter(part == i).orderBy("item_id", "text").collect()
+        yield BenchmarkIndex([tuple(r) for r in rows], min_similarity), i == parts - 1
 
 
 def passages(text: Column, index: BenchmarkIndex) -> Column:
@@ -161,22 +165,28 @@ def passages(text: Column, index: BenchmarkIndex) -> Column:
     return found(text)
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def find_passages(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """doc_id, item_id, similarity, start_word and end_word of every benchmark item in a document.
 
     Words are compared in lower case and without punctuation.  Null and empty
     texts and items match nothing; an item shorter than a shingle must occur
-    word for word.  Documents without a passage have no row.
+    word for word.  Documents without a passage have no row.  The documents are
+    read once for every ``at_once`` items, and what they hold is stored in between.
     """
-    indexes = benchmark_indexes(benchmark, min_similarity)
-    found = F.concat(*(passages(F.col("text"), i) for i in indexes)) if indexes else F.array().cast(
-        "array<struct<item_id:long,similarity:double,start_word:int,end_word:int>>"
-    )
-    return documents.select("doc_id", F.explode(found).alias("hit")).select("doc_id", "hit.*")
+    none = F.array().cast("array<struct<item_id:long,similarity:double,start_word:int,end_word:int>>")
+    found = documents.limit(0).select("doc_id", F.inline(none))
+    for index, last in benchmark_indexes(benchmark, min_similarity, at_once):
+        hits = documents.select("doc_id", F.explode(passages(F.col("text"), index)).alias("hit")).select("doc_id", "hit.*")
+        found = found.unionByName(hits if last else stored(hits, "passages"))
+    return found
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    for index in benchmark_indexes(benchmark, min_similarity):
-        documents = documents.filter(F.size(passages(F.col("text"), index)) == 0)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+    """``documents`` without those that hold a benchmark item.
+
+    What is left after every ``at_once`` items is stored before the next ones are looked for.
+    """
+    for index, last in benchmark_indexes(benchmark, min_similarity, at_once):
+        clean = documents.filter(F.size(passages(F.col("text"), index)) == 0)
+        documents = clean if last else stored(clean, "clean-documents")
     return documents

@@ -64,3 +64,10 @@ def test_odd_rows_and_empty_tables(spark):
     nothing = items.limit(0)
     assert drop_contaminated(odd, nothing).count() == odd.count() and find_passages(odd, nothing).count() == 0
     assert find_passages(empty_documents(spark), items).count() == 0
+
+
+def test_parts_of_a_benchmark_find_the_same(spark):
+    docs, items = table(spark, "documents"), table(spark, "benchmark")
+    whole, parts = find_passages(docs, items), find_passages(docs, items, at_once=items.count() // 2)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+    assert ids(drop_contaminated(docs, items, at_once=items.count() // 2)) == ids(drop_contaminated(docs, items))
