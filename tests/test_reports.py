@@ -150,6 +150,30 @@ def test_time_ranges_count_the_pages_between_their_bounds(spark, events):
     assert {r.result for r in requests_plan.answer_requests(reqs, events.limit(0)).collect()} == {"[]"}
 
 
+def test_requests_that_ask_the_same_share_an_answer(spark, events, monkeypatch):
+    """Each request gets the whole answer, put together from many pieces, without a shuffle of its text."""
+    for size in ("REQUESTS_PER_ANSWER", "ANSWERS_PER_TASK", "PAGES_PER_SLICE", "RANGES_PER_BLOCK", "GROUPS_PER_TASK"):
+        monkeypatch.setattr(requests_plan, size, 2)
+    now = T(2022, 6, 11, 3, 30)
+    bounds = ("2022-06-10 03:10:00", "2022-06-11 03:00:01")
+    asked = [("user_created_pages", 7, None, None), ("all_created_pages", None, *bounds), ("a3", None, None, None)]
+    reqs = spark.createDataFrame(
+        [(i, now, kind, user, None, None, lo, hi) for i, (kind, user, lo, hi) in enumerate(asked * 9)],
+        "request_id bigint, received_at timestamp, type string, user_id bigint, domain string, page_id bigint, start_date string, end_date string",
+    )
+    answers = requests_plan.answer_requests(reqs, events)
+    assert "Exchange" not in answers._jdf.queryExecution().executedPlan().toString()
+    got = {r.request_id: json.loads(r.result) for r in answers.collect()}
+    assert sorted(got) == list(range(27))
+    names = {(uid, date, dom, title): name for _, date, dom, _, title, uid, _, name in ROWS}
+    pages = Counter((key[0], name) for key, name in names.items())
+    top = [r.asDict(recursive=True) for r in reports.a3(events, AS_OF).collect()]
+    for i in range(0, 27, 3):
+        assert [x["url"].split("/")[-1] for x in got[i]] == ["Alpha", "Beta", "Beta", "Eta"]
+        assert [(x["user_id"], x["user_text"], x["count"]) for x in got[i + 1]] == [(*k, n) for k, n in sorted(pages.items())]
+        assert [x["statistics"] for x in got[i + 2]] == [x["statistics"] for x in top]
+
+
 def test_hourly_packs_match_plain_counts(events):
     hours = defaultdict(list)
     for row in ROWS:
