merge_streamed_lookups: a first merge computes its rows once

Symptom: Merging into a lookup table that has no rows yet read the whole history twice for each of the three tables.
Evidence: For 0.08 GB the merge read 12.7 million rows in 48 stages; half the scans only looked for buckets to read back, and there were none.
Fix: Look for buckets to read back only if the table has any, and take the list of written buckets from the folder just written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1212 -> 951 s, shuffle 2.91 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 20.80 -> 3.35 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4057 -> 3375 s, shuffle 16.75 -> 15.91 GB, spill 0.41 -> 0.26 GB, read 89.60 -> 19.10 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1019 -> 997 s, shuffle 2.89 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 3.33 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -111,6 +111,13 @@ def _buckets_of(version: Version) -> dict[str, str]:
     return {name: folder for name, folder in version.pieces.items() if name != BUCKET_COUNT}
 
 
+def _written_buckets(spark: SparkSession, path: str) -> list[str]:
+    """The buckets that a write to ``path`` has filled."""
+    _, folder, fs = _files(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return sorted(name.removeprefix("bucket=") for name in names if name.startswith("bucket="))
+
+
 def read_buckets(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows of a table in buckets; none if nothing was merged yet."""
     return read_folders(spark, root, list(_buckets_of(read_version(spark, root)).values()), schema)
@@ -131,6 +138,9 @@ def merge_buckets(
     alone.  ``resolve`` gets rows and the columns to group by, which include the
     bucket, and returns one row per key.  A new table gets as many ``buckets`` as
     the session has shuffle partitions, if nothing else is given.
+
+    ``rows`` are computed once to write them, and once more before that if the
+    table has buckets already, to find those that have to be read.
     """
     spark = rows.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -140,13 +150,14 @@ def merge_buckets(
         place = F.format_string("%05d", F.pmod(F.xxhash64(*keys), F.lit(count)))
         bucket = place if group is None else F.concat_ws("-", group, place)
         new = rows.withColumn("bucket", bucket)
-        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
         known = _buckets_of(before)
+        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect()) if known else []
         old = read_folders(spark, root, [known[b] for b in touched if b in known], rows.schema).withColumn("bucket", bucket)
         run = f"merge-{uuid.uuid4().hex}"
         # One exchange, by bucket, serves the grouping as well as the layout.
         merged = resolve(old.unionByName(new).repartition("bucket"), ["bucket", *keys])
         merged.write.partitionBy("bucket").parquet(f"{root}/{run}")
-        pieces = {b: f"{run}/bucket={b}" for b in touched} | {BUCKET_COUNT: str(count)}
+        written = _written_buckets(spark, f"{root}/{run}")
+        pieces = {b: f"{run}/bucket={b}" for b in written} | {BUCKET_COUNT: str(count)}
         if commit(spark, root, pieces, before):
             return

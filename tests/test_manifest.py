@@ -2,6 +2,7 @@
 
 import os
 import threading
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,32 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark, scratch):
     assert len([b for b in after.pieces if after.pieces[b] != version.pieces.get(b)]) == 1
 
 
+def test_the_first_merge_computes_its_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def url(number):
+        computed.add(1)
+        return None if number == 0 else str(number // 2)
+
+    rows = spark.range(100).select(F.lit("d").alias("domain"), url("id").alias("url"))
+    manifest.merge_buckets(rows, f"{scratch}/set", ["domain", "url"], lambda merged, keys: merged.dropDuplicates(keys))
+    assert computed.value == 100
+    want = [("d", None)] + [("d", str(n)) for n in range(50)]
+    assert same_bag(spark_rows(manifest.read_buckets(spark, f"{scratch}/set", rows.schema)), want)
+
+
+def test_null_keys_copies_and_empty_input_merge(spark, scratch):
+    pages = "user_id bigint, user_text string, url string, date timestamp, seq bigint"
+    day = datetime(2026, 3, 10, 20)
+    rows = [(1, "a", "u", day, 1), (1, "b", "u", day, 2), (1, "b", "u", day, 2), (None, None, None, None, None), (None, "c", None, None, 3), (2, None, "u", None, 4)]
+    want = [(1, "b", "u", day, 2), (None, "c", None, None, 3), (2, None, "u", None, 4)]
+    for part in ([], rows, rows[:1], []):
+        found = maintenance.upsert_user_pages(spark.createDataFrame(part, pages), f"{scratch}/pages")
+        assert same_bag(spark_rows(found), want if part or found.count() else [])
+    assert found.count() == 3
+
+
 def test_new_days_leave_the_user_pages_of_old_days(spark, scratch):
     events = read_events(spark, folder("sf0.001"))
     last = events.agg(F.max(F.to_date("date"))).first()[0]
