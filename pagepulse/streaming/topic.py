stream_domain_pages: the ingest stream keeps payloads of rejects only

Symptom: While a micro-batch is written to its tables, every payload was held twice, as bytes and as text, and read again for each table.
Evidence: For 0.02 GB of records the held batch took 301 MB, and the six later scans read 1804 MB of it; only rejected records need their text.
Fix: Drop the raw value and the text of accepted records before the batch is held.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 372 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 1.62 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1344 -> 936 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 75.99 -> 9.66 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 380 -> 393 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 1.62 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -88,8 +88,11 @@ def stream_ingest_topic(records: DataFrame, root: str, checkpoint: str, trigger_
     """Continuously ingest topic records into the tables under ``root``.
 
     Each micro-batch writes its accepted rows, rejects, lookup rows and
-    counts under its own batch id.
+    counts under its own batch id.  It is kept while they are written, so it holds
+    no payloads but those of rejects, the only ones that are stored.
     """
+    payload = F.when(F.col("reason").isNotNull(), F.col("text"))
+    kept = counted(records).withColumn("text", payload).drop("value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -103,7 +106,7 @@ def stream_ingest_topic(records: DataFrame, root: str, checkpoint: str, trigger_
         finally:
             batch.unpersist()
 
-    return run_stream(counted(records).writeStream.foreachBatch(write), checkpoint, trigger_once)
+    return run_stream(kept.writeStream.foreachBatch(write), checkpoint, trigger_once)
 
 
 def ingest_totals(spark: SparkSession, root: str) -> DataFrame:

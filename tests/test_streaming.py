@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators import ingest, reports
 from pagepulse.plans import ingest_job
-from pagepulse.schema import A2_SCHEMA, A3_SCHEMA
+from pagepulse.schema import A2_SCHEMA, A3_SCHEMA, TOPIC_SCHEMA
 from pagepulse.sources import store
 from pagepulse.sources.tables import scan_table
 from pagepulse.streaming import refresh, topic
@@ -136,6 +136,26 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, scratch):
     assert totals.accepted + totals.rejected == totals.records
 
 
+def test_the_ingest_stream_keeps_payloads_of_rejects_only(spark, scratch, monkeypatch):
+    # Records made up for the test: accepted, delivered twice, broken, blank and null.
+    values = [FUTURE, FUTURE, '{"meta":', " ", None]
+    rows = [(v and bytearray(v.encode()), None if i == 4 else 0, i, None) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(scratch + "/src/records")
+    root, kept, write = scratch + "/out", [], ingest_job.write_ingest_batch
+
+    def look(batch, *args, **more):
+        kept.extend(batch.collect())
+        return write(batch, *args, **more)
+
+    monkeypatch.setattr(ingest_job, "write_ingest_batch", look)
+    topic.stream_ingest_topic(topic.read_topic_stream(spark, scratch + "/src/*"), root, root + "/ck").awaitTermination()
+    assert "value" not in kept[0] and {r["offset"]: r["text"] for r in kept} == {0: None, 1: None, 2: '{"meta":', 3: " ", 4: None}
+    rejects = {(r["partition"], r["offset"], r["value"], r["reason"]) for r in ingest_job.read_rejects(spark, root).collect()}
+    assert rejects == {(0, 2, '{"meta":', "malformed_json"), (0, 3, " ", "empty_value"), (None, 4, None, "null_value")}
+    assert topic.ingest_totals(spark, root).first() == (5, 2, 3)
+    assert topic.domain_url_pages(spark, root).collect() == [("z.example", "https://z.example/wiki/Z", 0)]
+
+
 def test_batch_ingest_rerun_changes_nothing(spark, scratch):
     records = scan_table(spark, folder("odd"), "topic_records")
     root = os.path.join(scratch, "ingest")
