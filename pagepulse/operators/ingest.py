@@ -85,11 +85,12 @@ def classify_records(records: DataFrame, parse_time: Callable[[Column], Column]
 
     ``reason`` is null for accepted records.  The record's own columns
     (``value``, ``partition``, ``offset``, ``timestamp``) are kept.
-    ``parse_time`` reads ``meta.dt`` and gives null for text it refuses.
+    ``parse_time`` reads ``meta.dt`` and gives null for text it refuses.  Like
+    the fields, its result comes from a one-row generator: the checks and the hour use
+    it without parsing the text again.
     """
-    decoded = decode_records(records)
-    j = F.col("j")
-    date = parse_time(j["dt"])
+    j, date = F.col("j"), F.col("__date")
+    decoded = decode_records(records).withColumn("__date", F.explode(F.array(parse_time(j["dt"]))))
     return decoded.select(
         *[c for c in records.columns],
         F.col("text"),

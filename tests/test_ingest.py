@@ -1,5 +1,7 @@
 """Topic-record ingest against a plain-Python statement of the rules."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,6 +58,18 @@ def test_reject_reasons_name_the_failed_rule(spark):
     assert [r.user_id for r in flat] == [0, 0]
 
 
+def test_each_event_time_is_parsed_once(spark):
+    # Payloads made up for the test: a delivery and its copy, an impossible date, no time, no payload.
+    payload = '{"meta":{"dt":%s,"domain":"d","uri":"u"},"page_id":1,"page_title":"t","performer":{"user_text":"a","user_is_bot":false}}'
+    times = ['"2026-03-10T20:05:00Z"', '"2026-03-10T20:05:00Z"', '"2026-02-30T20:05:00Z"', "null"]
+    rows = [(payload % t, 0, min(i, 1), None) for i, t in enumerate(times)] + [(None, None, None, None)]
+    found = ingest.classify_records(spark.createDataFrame(rows, "value string, partition int, offset bigint, timestamp timestamp"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") == 1
+    good = (None, dt.datetime(2026, 3, 10, 20, 5), 20)
+    want = [good, good, ("bad_event_time", None, None), ("bad_event_time", None, None), ("null_value", None, None)]
+    assert [tuple(r) for r in found.select("reason", "date", "hour_of_day").collect()] == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_feed_frames_match_python_parser(spark, scale):
     where = folder(scale)
